@@ -8,10 +8,11 @@ jobs and no driver loops.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
+from riskframe.session import scratch_path
 from riskframe.sources.tables import LABEL, load_identity, load_transactions
 
 # Columns whose value distribution is reported by ``value_counts``.
@@ -62,8 +63,11 @@ def null_counts(spark: SparkSession, folder: str) -> DataFrame:
 def sparse_columns(spark: SparkSession, folder: str, cut: float = 0.85, high_cut: float = 0.90) -> DataFrame:
     """Drop list: columns whose null share is strictly above ``cut``."""
     counts = null_counts(spark, folder)
-    return counts.filter(F.col("null_share") > cut).select(
+    drop = counts.filter(F.col("null_share") > cut).select(
         "tbl", "column", "null_share", (F.col("null_share") > high_cut).alias("over_90"))
+    path = scratch_path(spark, "sparse_columns")
+    drop.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def null_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,34 +116,35 @@ def _canonical_text(c, dtype):
     return c.cast("string")
 
 
-def distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact number of different non-null values per column.
+def exact_distinct_counts(df: DataFrame) -> DataFrame:
+    """Exact number of different non-null values per column of ``df``.
 
-    Exact distinct counts over many columns are computed as one explode of
-    (column index, value-as-text) pairs followed by a two-level aggregate, so
-    every column's distinct set is spread over the cluster by hash of
-    (column, value) instead of one task holding a set per column.  Numbers are
-    rendered canonically (as double) so equal values compare equal.
+    One explode of (column index, value-as-text) pairs followed by a
+    two-level aggregate, so every column's distinct set is spread over the
+    cluster by hash of (column, value) instead of one task holding a set per
+    column.  Numbers are rendered canonically so equal values compare equal.
     """
-    df = load_transactions(spark, folder, "train", distinct=False)
     fields = df.schema.fields
     pairs = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"),
-                 _canonical_text(F.col(f.name), f.dataType).alias("v"))
+        F.struct(F.lit(i).alias("i"), _canonical_text(F.col(f.name), f.dataType).alias("v"))
         for i, f in enumerate(fields)
     ])).alias("p")
     long = df.select(pairs).select("p.i", "p.v").filter(F.col("v").isNotNull())
     counts = long.distinct().groupBy("i").agg(F.count(F.lit(1)).alias("n_distinct"))
     names = F.array(*[F.lit(f.name) for f in fields])
-    spark_ = df.sparkSession
-    idx = spark_.range(len(fields)).select(F.col("id").cast("int").alias("i"))
+    idx = df.sparkSession.range(len(fields)).select(F.col("id").cast("int").alias("i"))
     return (
-        idx.join(counts, "i", "left")
+        idx.join(F.broadcast(counts), "i", "left")
         .select(names[F.col("i")].alias("column"),
                 F.coalesce(F.col("n_distinct"), F.lit(0)).cast("bigint").alias("n_distinct"))
     )
 
 
+def distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact number of different non-null values per labelled transaction column."""
+    return exact_distinct_counts(load_transactions(spark, folder, "train", distinct=False))
+
+
 def value_counts(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
     """Frequency of each value (null included) of categorical columns, ranked."""
     columns = columns or CATEGORICAL_COLUMNS
@@ -148,7 +153,6 @@ def value_counts(spark: SparkSession, folder: str, columns: list[str] | None = N
         F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns
     ])).alias("p")).select("p.*")
     counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    from pyspark.sql import Window
     per_col = Window.partitionBy("column")
     ranked = Window.partitionBy("column").orderBy(F.desc("cnt"), F.asc_nulls_last("value"))
     return counts.select(

@@ -67,3 +67,33 @@ def load_member_scores(spark: SparkSession, folder: str, distinct: bool = True)
     """Stacked prediction files: member, TransactionID, isFraud."""
     df = read_table(spark, folder, "member_scores")
     return df.dropDuplicates(["member", KEY]) if distinct else df
+
+
+def load_both_transactions(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """Distinct transactions of both files stacked by name (``isFraud`` null for unlabelled rows).
+
+    When ``columns`` is given only those columns are read and de-duplicated,
+    so the key shuffle carries narrow rows.
+    """
+    train = read_table(spark, folder, "txn_train")
+    test = read_table(spark, folder, "txn_test")
+    if columns is not None:
+        train = train.select(*[c for c in columns if c in train.columns])
+        test = test.select(*[c for c in columns if c in test.columns])
+    return distinct_by_key(train.unionByName(test, allowMissingColumns=True))
+
+
+def load_combined(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """Distinct transactions of both files with their identity rows left-joined on the key.
+
+    Identity grows with the transactions, so the join is left to the planner
+    (sort-merge with adaptive skew handling) rather than forced to broadcast.
+    """
+    ident_cols = None if columns is None else [c for c in columns if c == KEY or c.startswith("id_")
+                                               or c in ("DeviceType", "DeviceInfo")]
+    txn_cols = None if columns is None else [c for c in columns if c not in (ident_cols or []) or c == KEY]
+    txn = load_both_transactions(spark, folder, txn_cols)
+    ident = load_identity(spark, folder, "train").unionByName(load_identity(spark, folder, "test"))
+    if ident_cols is not None:
+        ident = ident.select(*ident_cols)
+    return txn.join(ident, KEY, "left")
