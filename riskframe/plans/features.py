@@ -150,17 +150,20 @@ def engineered_feature_table(spark: SparkSession, folder: str) -> DataFrame:
         t = groups.impute_mode(t, derive.CARD_MODE_COLUMNS)
         t = t.withColumn("DeviceInfo", rules.device_text("DeviceInfo"))
         t = groups.collapse_rare(t, "DeviceInfo", groups.rare_threshold(t.count()))
-        t = t.cache()
+        # cut the lineage before the component pass (the plan is wide and long here)
+        t = materialize(spark, t, "engineered_stage1")
         pcs, grps = derive.null_group_components(t.select(KEY, *derive.V_COLUMNS), derive.V_COLUMNS)
         wide = pcs.groupBy(KEY).pivot("grp", [g["grp"] for g in grps]).agg(F.first("pc1").alias("pc1"),
                                                                           F.first("pc2").alias("pc2"))
-        t = t.join(wide, KEY, "left")
+        t = t.drop(*derive.V_COLUMNS).join(wide, KEY, "left")
         t = t.withColumns({"P_emaildomain": rules.email_provider("P_emaildomain", True),
                            "R_emaildomain": rules.email_provider("R_emaildomain", False)})
         t = t.withColumns(derive.cross_columns(t))
         t = t.join(ratios, KEY, "left")
+        t = materialize(spark, t, "engineered_stage2")
         t = groups.frequency_encode(t, ENGINEERED_FE)
         t = t.drop(*[c for c in ENGINEERED_DROPS if c in t.columns])
+        t = materialize(spark, t, "engineered_stage3")
         text = [c for c, typ in t.dtypes if typ == "string" and c not in NON_FEATURES]
         t = groups.label_encode(t, text)
         t = t.drop("amt_bin")
