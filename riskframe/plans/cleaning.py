@@ -216,3 +216,90 @@ def clean_transactions(df: DataFrame, drop: list[str] | None = None) -> DataFram
         if c in out.columns:
             cols[c] = rules.dictionary_code(c)
     return out.withColumns({k: v for k, v in cols.items() if k in out.columns})
+
+
+def _sql_list(values) -> str:
+    return ", ".join(f"'{v}'" if isinstance(v, str) else repr(v) for v in values)
+
+
+def _email_sql(col: str, payer: bool) -> str:
+    mapped = (f"CASE WHEN {col} IN ({_sql_list(rules.GOOGLE_DOMAINS)}) THEN 'Google' "
+              f"WHEN {col} IN ({_sql_list(rules.YAHOO_DOMAINS)}) THEN 'Yahoo' "
+              f"WHEN {col} IN ({_sql_list(rules.MICROSOFT_DOMAINS)}) THEN 'Microsoft' "
+              + (f"WHEN {col} IN ({_sql_list(rules.ANON_DOMAINS)}) THEN 'Anon' " if payer else "")
+              + f"ELSE {col} END")
+    keep = rules.PAYER_KEEP if payer else rules.RECIPIENT_KEEP
+    return f"CASE WHEN ({mapped}) IN ({_sql_list(keep)}) THEN ({mapped}) ELSE 'Other' END"
+
+
+def _brand_sql(col: str) -> str:
+    low = f"lower({col})"
+    parts = []
+    for brand, subs, prefixes in rules.DEVICE_RULES:
+        conds = [f"contains({low}, '{s}')" for s in subs] + [f"starts_with({low}, '{p}')" for p in prefixes]
+        parts.append(f"WHEN {' OR '.join(conds)} THEN '{brand}'")
+    return f"COALESCE(CASE {' '.join(parts)} END, 'other')"
+
+
+def _codes_sql(col: str) -> str:
+    whens = " ".join(f"WHEN {col} = '{k}' THEN {v}" for k, v in rules.CARD_FLAG_CODES.items())
+    return f"CAST(CASE {whens} END AS INTEGER)"
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the cleaning jobs.
+ADDRESS_BUCKETS_SQL = f"""
+SELECT DISTINCT TransactionID,
+  CASE WHEN addr1 IN ({_sql_list(rules.ADDR1_KEEP)}) THEN CAST(addr1 AS VARCHAR) ELSE 'Others' END AS addr1_bucket,
+  CASE WHEN addr2 IN ({_sql_list(rules.ADDR2_KEEP)}) THEN CAST(addr2 AS VARCHAR) ELSE 'Others' END AS addr2_bucket
+FROM txn_train
+"""
+
+EMAIL_PROVIDER_SQL = f"""
+SELECT DISTINCT TransactionID, {_email_sql('P_emaildomain', True)} AS P_provider,
+  {_email_sql('R_emaildomain', False)} AS R_provider
+FROM txn_train
+"""
+
+CARD_FLAG_CODES_SQL = ("SELECT DISTINCT TransactionID, "
+                       + ", ".join(f"{_codes_sql(c)} AS {c}" for c in FLAG_COLUMNS) + " FROM txn_train")
+
+BROWSER_FAMILY_SQL = ("SELECT TransactionID, CASE WHEN id_31 IS NULL THEN 'misc' "
+                      + " ".join(f"WHEN contains(lower(id_31), '{b}') THEN '{b}'" for b in rules.BROWSERS)
+                      + " ELSE 'other' END AS family FROM ident_train")
+
+DEVICE_BRAND_SQL = f"SELECT TransactionID, {_brand_sql('DeviceInfo')} AS brand FROM ident_train"
+
+RESOLUTION_CLASS_SQL = """
+WITH p AS (
+  SELECT TransactionID,
+    CASE WHEN id_33 IS NULL THEN -1
+         WHEN regexp_full_match(id_33, '(\\d+)x(\\d+)')
+           THEN TRY_CAST(regexp_extract(id_33, '^(\\d+)x', 1) AS BIGINT)
+              * TRY_CAST(regexp_extract(id_33, 'x(\\d+)$', 1) AS BIGINT)
+    END AS pixels
+  FROM ident_train)
+SELECT TransactionID, pixels,
+  CASE WHEN pixels > -10 AND pixels <= 0 THEN 'NA'
+       WHEN pixels > 0 AND pixels <= 921600 THEN 'SD'
+       WHEN pixels > 921600 AND pixels <= 2073600 THEN 'HD'
+       WHEN pixels > 2073600 AND pixels <= 3686400 THEN 'FHD'
+       WHEN pixels > 3686400 AND pixels <= 8294400 THEN 'QHD'
+       WHEN pixels > 8294400 AND pixels <= 14745600 THEN '4K'
+       WHEN pixels > 14745600 AND pixels <= 150000000 THEN '5K' END AS screen_class
+FROM p
+"""
+
+ID13_BINS_SQL = """
+SELECT TransactionID,
+  CAST(CASE WHEN v > -10 AND v <= 0 THEN 0 WHEN v > 0 AND v <= 25 THEN 1
+            WHEN v > 25 AND v <= 50 THEN 2 WHEN v > 50 AND v <= 100 THEN 3 END AS DOUBLE) AS bin
+FROM (SELECT TransactionID, COALESCE(id_13, -1) AS v FROM ident_train)
+"""
+
+COLLAPSE_RARE_SQL = """
+WITH c AS (SELECT DeviceInfo, COUNT(*) AS n FROM ident_train WHERE DeviceInfo IS NOT NULL GROUP BY 1),
+     t AS (SELECT GREATEST(2, CAST(ROUND(1000.0 * COUNT(*) / 1000000) AS BIGINT)) AS th FROM ident_train)
+SELECT i.TransactionID,
+  CASE WHEN i.DeviceInfo IS NULL THEN NULL WHEN c.n >= t.th THEN i.DeviceInfo ELSE 'Others' END AS DeviceInfo
+FROM ident_train i LEFT JOIN c ON i.DeviceInfo = c.DeviceInfo, t
+"""

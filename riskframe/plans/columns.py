@@ -169,3 +169,21 @@ def distinct_counts_approx(spark: SparkSession, folder: str, rsd: float = 0.01)
     idx = spark.range(len(fields)).select(F.col("id").cast("int").alias("i"))
     return idx.join(F.broadcast(est), "i", "left").select(
         names[F.col("i")].alias("column"), F.coalesce("approx_distinct", F.lit(0.0)).alias("approx_distinct"))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+LOG_HISTOGRAM_SQL = """
+WITH t AS (SELECT DISTINCT TransactionID, isFraud, TransactionAmt FROM txn_train WHERE TransactionAmt > 0),
+     b AS (SELECT isFraud, CAST(floor(ln(TransactionAmt) / 0.25) AS INTEGER) AS bin FROM t)
+SELECT isFraud, bin, bin * 0.25 AS lo, bin * 0.25 + 0.25 AS hi, COUNT(*) AS cnt,
+  COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY isFraud) AS share
+FROM b GROUP BY isFraud, bin
+"""
+
+DENSITY_GRID_SQL = """
+WITH t AS (SELECT DISTINCT TransactionID, isFraud, TransactionDT, D1, TransactionAmt FROM txn_train)
+SELECT CAST(floor(TransactionDT / 604800) AS BIGINT) AS x_bin, CAST(floor(D1 / 30) AS BIGINT) AS y_bin,
+  COUNT(*) AS n, CAST(SUM(CASE WHEN isFraud = 1 THEN 1 ELSE 0 END) AS BIGINT) AS frauds,
+  SUM(CASE WHEN isFraud = 1 THEN 1 ELSE 0 END) / COUNT(*) AS fraud_rate, AVG(TransactionAmt) AS mean_amt
+FROM t GROUP BY 1, 2
+"""

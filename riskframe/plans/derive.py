@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from riskframe.functions import rules
 from riskframe.operators import encode, groups
-from riskframe.operators.joins import lookup_join
 from riskframe.operators.moments import covariance_matrix, top_components
+from riskframe.plans.cleaning import DEVICE_BRAND_SQL
 from riskframe.session import scratch_path
 from riskframe.sources.tables import (KEY, LABEL, load_both_transactions, load_combined, load_identity,
                                       load_transactions)
@@ -298,4 +298,97 @@ def device_normalize(spark: SparkSession, folder: str) -> DataFrame:
     return groups.collapse_rare(t, "device", threshold)
 
 
-__all__ = ["lookup_join"]
+
+# Reference SQL (DuckDB, tables as views under their names).
+def _both_sql(cols: list[str]) -> str:
+    c = ", ".join(cols)
+    return f"(SELECT DISTINCT {c} FROM txn_train UNION ALL SELECT DISTINCT {c} FROM txn_test)"
+
+
+CALENDAR_FEATURES_SQL = f"""
+WITH t AS (SELECT TransactionID, CAST(TIMESTAMP '2015-04-22 00:00:00' + TransactionDT * INTERVAL 1 SECOND AS TIMESTAMP)
+           AS ts FROM {_both_sql(['TransactionID', 'TransactionDT'])})
+SELECT TransactionID, ts,
+  concat(year(ts), '-', month(ts), '-', day(ts)) AS ymd, concat(year(ts), '-', month(ts)) AS ym,
+  CAST(isodow(ts) - 1 AS INTEGER) AS weekday, CAST(hour(ts) AS INTEGER) AS hour, CAST(day(ts) AS INTEGER) AS day
+FROM t
+"""
+
+AMOUNT_FRACTION_SQL = f"""
+SELECT TransactionID, TransactionAmt - floor(TransactionAmt) AS amt_fraction,
+  TransactionDT / 86400.0 - floor(TransactionDT / 86400.0) AS day_fraction
+FROM {_both_sql(['TransactionID', 'TransactionAmt', 'TransactionDT'])}
+"""
+
+GROUP_MEAN_RATIO_SQL = f"""
+WITH t AS {_both_sql(['TransactionID', 'card1', 'TransactionAmt'])},
+     g AS (SELECT card1, AVG(TransactionAmt) AS m FROM t WHERE card1 IS NOT NULL GROUP BY card1)
+SELECT TransactionID, card1, CASE WHEN m <> 0 THEN TransactionAmt / m END AS ratio FROM t LEFT JOIN g USING (card1)
+"""
+
+GROUP_STD_RATIO_SQL = f"""
+WITH t AS {_both_sql(['TransactionID', 'card1', 'TransactionAmt'])},
+     g AS (SELECT card1, STDDEV_SAMP(TransactionAmt) AS s, COUNT(TransactionAmt) AS n FROM t
+           WHERE card1 IS NOT NULL GROUP BY card1)
+SELECT TransactionID, card1, CASE WHEN n >= 2 AND s <> 0 THEN TransactionAmt / s END AS ratio
+FROM t LEFT JOIN g USING (card1)
+"""
+
+
+def _text_sql(c: str, typ: str) -> str:
+    return f"COALESCE(CAST({c} AS VARCHAR), 'nan')"
+
+
+CROSS_FEATURES_SQL = ("SELECT TransactionID, "
+                      + ", ".join("concat_ws('_', " + ", ".join(_text_sql(c, t) for c, t in parts) + f") AS {name}"
+                                  for name, parts in CROSSES)
+                      + " FROM " + _both_sql(['TransactionID'] + sorted({c for _, p in CROSSES for c, _ in p})))
+
+LABEL_ENCODE_SQL = ("WITH t AS " + _both_sql(['TransactionID'] + LE_COLUMNS) + " SELECT TransactionID, "
+                    + ", ".join(f"CAST(DENSE_RANK() OVER (ORDER BY COALESCE({c}, 'nan')) - 1 AS INTEGER) AS {c}"
+                                for c in LE_COLUMNS) + " FROM t")
+
+FREQUENCY_ENCODE_SQL = ("WITH t AS " + _both_sql(['TransactionID'] + FE_COLUMNS) + " SELECT TransactionID, "
+                        + ", ".join(f"CASE WHEN {c} = '-1' THEN -1.0 WHEN {c} IS NOT NULL THEN "
+                                    f"COUNT(*) OVER (PARTITION BY {c}) / COUNT({c}) OVER () END AS {c}_FE"
+                                    for c in FE_COLUMNS) + " FROM t")
+
+MINMAX_SCALE_SQL = ("WITH t AS (SELECT DISTINCT TransactionID, " + ", ".join(C_COLUMNS) + " FROM txn_train) "
+                    "SELECT TransactionID, "
+                    + ", ".join(f"CASE WHEN MAX({c}) OVER () = MIN({c}) OVER () THEN CASE WHEN {c} IS NOT NULL "
+                                f"THEN 0.0 END ELSE ({c} - MIN({c}) OVER ()) / (MAX({c}) OVER () - MIN({c}) OVER ()) "
+                                f"END AS {c}" for c in C_COLUMNS) + " FROM t")
+
+STANDARD_SCALE_SQL = ("WITH t AS (SELECT DISTINCT TransactionID, " + ", ".join(D_COLUMNS) + " FROM txn_train) "
+                      "SELECT TransactionID, "
+                      + ", ".join(f"CASE WHEN STDDEV_POP({c}) OVER () = 0 THEN CASE WHEN {c} IS NOT NULL THEN 0.0 END "
+                                  f"ELSE ({c} - AVG({c}) OVER ()) / STDDEV_POP({c}) OVER () END AS {c}"
+                                  for c in D_COLUMNS) + " FROM t")
+
+NARROW_TYPES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column, CAST(MIN({c}) AS BIGINT) AS min_value, CAST(MAX({c}) AS BIGINT) AS max_value, "
+    f"CASE WHEN MIN({c}) > -128 AND MAX({c}) < 127 THEN 'tinyint' "
+    f"WHEN MIN({c}) > -32768 AND MAX({c}) < 32767 THEN 'smallint' "
+    f"WHEN MIN({c}) > -2147483648 AND MAX({c}) < 2147483647 THEN 'int' ELSE 'bigint' END AS new_type FROM txn_train"
+    for c in NARROW_COLUMNS)
+
+GROUP_MODE_SQL = ("WITH t AS " + _both_sql([KEY, "card1", *CARD_MODE_COLUMNS]) + ", "
+                  + ", ".join(f"m_{c} AS (SELECT card1, {c} AS v FROM (SELECT card1, {c}, ROW_NUMBER() OVER "
+                              f"(PARTITION BY card1 ORDER BY COUNT(*) DESC, {c} ASC NULLS LAST) AS r "
+                              f"FROM t GROUP BY card1, {c}) WHERE r = 1)" for c in CARD_MODE_COLUMNS)
+                  + " SELECT t.TransactionID, t.card1, "
+                  + ", ".join(f"m_{c}.v AS {c}" for c in CARD_MODE_COLUMNS) + " FROM t "
+                  + " ".join(f"LEFT JOIN m_{c} ON t.card1 IS NOT DISTINCT FROM m_{c}.card1" for c in CARD_MODE_COLUMNS))
+
+CARD_AMOUNT_OUTLIERS_SQL = """
+WITH t AS (SELECT DISTINCT TransactionID, card1, TransactionAmt FROM txn_train),
+     g AS (SELECT card1, AVG(TransactionAmt) AS m, STDDEV_SAMP(TransactionAmt) AS s, COUNT(TransactionAmt) AS n
+           FROM t GROUP BY card1),
+     r AS (SELECT TransactionID, card1, TransactionAmt, CASE WHEN m <> 0 THEN TransactionAmt / m END AS amount_to_mean,
+             CASE WHEN n >= 2 AND s <> 0 THEN TransactionAmt / s END AS amount_to_std FROM t JOIN g USING (card1)),
+     top AS (SELECT * FROM r ORDER BY amount_to_mean DESC NULLS LAST, TransactionID LIMIT 100)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY amount_to_mean DESC NULLS LAST, TransactionID) AS INTEGER) AS rank,
+  top.TransactionID, card1, TransactionAmt, amount_to_mean, amount_to_std,
+  COALESCE(b.brand, 'nullval') AS device_brand
+FROM top LEFT JOIN (BRAND_SQL) b USING (TransactionID)
+""".replace("BRAND_SQL", DEVICE_BRAND_SQL)

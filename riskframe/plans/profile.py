@@ -175,3 +175,23 @@ def class_weight(spark: SparkSession, folder: str) -> DataFrame:
              F.coalesce("positives", F.lit(0)).cast("bigint").alias("positives"))
     return agg.withColumn(
         "weight", F.when(F.col("positives") > 0, F.col("negatives") / F.col("positives")).cast("double"))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+CLASS_WEIGHT_SQL = """
+SELECT negatives, positives, CASE WHEN positives > 0 THEN negatives / positives END AS weight FROM (
+  SELECT CAST(SUM(CASE WHEN isFraud = 0 THEN 1 ELSE 0 END) AS BIGINT) AS negatives,
+         CAST(SUM(CASE WHEN isFraud = 1 THEN 1 ELSE 0 END) AS BIGINT) AS positives
+  FROM (SELECT DISTINCT TransactionID, isFraud FROM txn_train))
+"""
+
+VALUE_COUNTS_SQL = (
+    "WITH t AS (SELECT DISTINCT TransactionID, " + ", ".join(CATEGORICAL_COLUMNS) + " FROM txn_train), "
+    "n AS (SELECT COUNT(*) AS total FROM t), long AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS col, {c} AS value FROM t" for c in CATEGORICAL_COLUMNS)
+    + "), c AS (SELECT col, value, COUNT(*) AS cnt FROM long GROUP BY 1, 2) "
+    'SELECT col AS "column", value, cnt, cnt / n.total AS share, '
+    "CASE WHEN value IS NOT NULL THEN cnt / SUM(CASE WHEN value IS NOT NULL THEN cnt END) "
+    "OVER (PARTITION BY col) END AS share_non_null, "
+    "CAST(ROW_NUMBER() OVER (PARTITION BY col ORDER BY cnt DESC, value ASC NULLS LAST) AS INTEGER) AS rnk "
+    "FROM c, n")

@@ -215,3 +215,79 @@ def log_loss(spark: SparkSession, folder: str) -> DataFrame:
 def error_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share misclassified at the 0.5 cut-off, per member."""
     return metrics.error_by(labelled_scores(spark, folder), ["member"], "score", "label")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the prediction-file jobs.
+_MEMBERS_SQL = "SELECT DISTINCT member, TransactionID, isFraud FROM member_scores"
+_ABC_SQL = f"""
+SELECT TransactionID,
+  MAX(CASE WHEN member = '{MEMBER_A}' THEN isFraud END) AS a,
+  MAX(CASE WHEN member = '{MEMBER_B}' THEN isFraud END) AS b,
+  MAX(CASE WHEN member = '{MEMBER_C}' THEN isFraud END) AS c
+FROM ({_MEMBERS_SQL}) WHERE member IN ('{MEMBER_A}', '{MEMBER_B}', '{MEMBER_C}') GROUP BY TransactionID
+"""
+
+ALIGN_PREDICTIONS_SQL = ("WITH w AS (SELECT TransactionID, "
+                         + ", ".join(f"MAX(CASE WHEN member = '{m}' THEN isFraud END) AS {member_name(m)}"
+                                     for m in ALL_MEMBERS)
+                         + f" FROM ({_MEMBERS_SQL}) GROUP BY TransactionID) SELECT *, CAST("
+                         + " + ".join(f"CASE WHEN {member_name(m)} IS NULL THEN 0 ELSE 1 END" for m in ALL_MEMBERS)
+                         + " AS INTEGER) AS n_members FROM w")
+
+BLEND_MEAN_SQL = f"SELECT TransactionID, (a + b + c) / 3 AS isFraud FROM ({_ABC_SQL})"
+BLEND_POWER_SQL = f"SELECT TransactionID, (a * a + b * b + c * c) / 3 AS isFraud FROM ({_ABC_SQL})"
+BLEND_COMBINATIONS_SQL = (f"SELECT TransactionID, (a + b) / 2 AS ab, (a + c) / 2 AS ac, (b + c) / 2 AS bc, "
+                          f"(a + b + c) / 3 AS abc FROM ({_ABC_SQL})")
+
+FINAL_BLEND_FILES_SQL = f"""
+WITH w AS (SELECT t.TransactionID, s.a, s.b, s.c FROM score_template t LEFT JOIN ({_ABC_SQL}) s USING (TransactionID))
+SELECT 'power' AS blend, TransactionID, (a * a + b * b + c * c) / 3 AS isFraud FROM w
+UNION ALL
+SELECT 'mean' AS blend, TransactionID, (a + c) / 2 AS isFraud FROM w
+"""
+
+TEMPLATE_FILL_SQL = f"""
+SELECT t.TransactionID, s.isFraud FROM score_template t
+LEFT JOIN (SELECT TransactionID, isFraud FROM ({_MEMBERS_SQL}) WHERE member = 'kfold_leafwise.csv') s
+USING (TransactionID)
+"""
+
+SCORE_FILTER_SQL = f"""
+SELECT member, t.threshold, COUNT(*) AS n, CAST(SUM(CASE WHEN isFraud > t.threshold THEN 1 ELSE 0 END) AS BIGINT) AS n_above,
+  SUM(CASE WHEN isFraud > t.threshold THEN 1 ELSE 0 END) / COUNT(*) AS share_above
+FROM ({_MEMBERS_SQL}) s, (VALUES (0.5::DOUBLE), (0.8::DOUBLE)) t(threshold) GROUP BY member, t.threshold
+"""
+
+THRESHOLD_LABELS_SQL = f"SELECT member, TransactionID, CAST(isFraud > 0.8 AS INTEGER) AS label FROM ({_MEMBERS_SQL})"
+
+FLAGGED_TRANSACTIONS_SQL = f"""
+SELECT TransactionID, isFraud AS score, CAST(ROW_NUMBER() OVER (ORDER BY isFraud, TransactionID) AS INTEGER) AS rnk
+FROM ({_MEMBERS_SQL}) WHERE member = 'gbt_full.csv' AND isFraud > 0.8
+  AND TransactionID IN (SELECT TransactionID FROM score_template)
+"""
+
+_LABELLED_SQL = f"""
+SELECT s.member, s.isFraud AS score, l.isFraud AS label FROM ({_MEMBERS_SQL}) s
+JOIN (SELECT DISTINCT TransactionID, isFraud FROM txn_train) l USING (TransactionID)
+"""
+
+ROC_AUC_SQL = f"""
+WITH g AS (SELECT member, score, SUM(label) AS pos, SUM(1 - label) AS neg FROM ({_LABELLED_SQL}) GROUP BY 1, 2),
+     r AS (SELECT *, COALESCE(SUM(neg) OVER (PARTITION BY member ORDER BY score
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM g)
+SELECT member, CAST(SUM(pos + neg) AS BIGINT) AS n, CAST(SUM(pos) AS BIGINT) AS positives,
+  CASE WHEN SUM(pos) > 0 AND SUM(neg) > 0 THEN SUM(pos * (below + neg / 2.0)) / (SUM(pos) * SUM(neg)) END AS auc
+FROM r GROUP BY member
+"""
+
+LOG_LOSS_SQL = f"""
+SELECT member, COUNT(*) AS n,
+  AVG(-(label * ln(LEAST(GREATEST(score, 1e-15), 1 - 1e-15))
+        + (1 - label) * ln(1 - LEAST(GREATEST(score, 1e-15), 1 - 1e-15)))) AS loss
+FROM ({_LABELLED_SQL}) GROUP BY member
+"""
+
+ERROR_RATE_SQL = f"""
+SELECT member, COUNT(*) AS n, AVG(CASE WHEN CAST(score > 0.5 AS INTEGER) <> label THEN 1.0 ELSE 0.0 END) AS error
+FROM ({_LABELLED_SQL}) GROUP BY member
+"""

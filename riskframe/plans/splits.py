@@ -58,3 +58,13 @@ def kfold_assign(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Ten shuffled, unstratified folds of near-equal size."""
     t = load_transactions(spark, folder, "train").select(KEY)
     return kfold_assign_frame(t, k).select(KEY, "fold")
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+CHRONOLOGICAL_SPLIT_SQL = """
+WITH t AS (SELECT DISTINCT TransactionID, TransactionDT FROM txn_train)
+SELECT TransactionID, TransactionDT,
+  CASE WHEN ROW_NUMBER() OVER (ORDER BY TransactionDT, TransactionID) <= (3 * COUNT(*) OVER ()) // 4
+       THEN 'train' ELSE 'valid' END AS split
+FROM t
+"""
