@@ -26,13 +26,13 @@ TEXT_SENTINEL = "nullval"
 @dataclass
 class TreeParams:
     """Boosting settings; the defaults suit a laptop, the presets below suit a cluster."""
-    trees: int = 20
-    depth: int = 5
+    trees: int = 30
+    depth: int = 3
     rate: float = 0.1
     row_fraction: float = 0.8
     column_fraction: str = "all"
     max_bins: int = 32
-    min_instances: int = 1
+    min_instances: int = 10
     seed: int = 42
     extra: dict = field(default_factory=dict)
 

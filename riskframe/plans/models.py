@@ -102,18 +102,18 @@ def early_stopping(spark: SparkSession, folder: str, patience: int = 100, max_ro
 def fold_models(spark: SparkSession, folder: str, k: int = 10, params: TreeParams | None = None,
                 early_stop: int | None = None):
     """Fit one model per fold on the other folds' rows; returns (table with folds, [(model, rounds)])."""
-    params = params or TreeParams(trees=10, depth=4)
+    params = params or TreeParams(trees=50, depth=4, rate=0.05)
     memo = (id(spark), folder, f"folds-{k}-{params}-{early_stop}")
     if memo in _FITTED:
         return _FITTED[memo]
     t = feats.engineered_feature_table(spark, folder)
     labelled = kfold_assign_frame(t.filter(F.col(LABEL).isNotNull()).select(KEY), k)
     t = t.join(labelled, KEY, "left").cache()
-    weight = class_weight_of(t)
     cols = feats.feature_columns(t)
     models = []
     for i in range(1, k + 1):
-        model = boosting.fit(t.filter(F.col("fold").isNotNull() & (F.col("fold") != i)), cols, LABEL, weight, params)
+        # the ten-fold preset is unweighted, unlike the holdout presets
+        model = boosting.fit(t.filter(F.col("fold").isNotNull() & (F.col("fold") != i)), cols, LABEL, None, params)
         rounds = len(boosting.trees_of(model).trees)
         if early_stop is not None:
             held = t.filter(F.col("fold") == i)
@@ -212,7 +212,7 @@ def kfold_oof_submission(spark: SparkSession, folder: str, k: int = 10, patience
                     F.col("isFraud").alias("score")))
 
 
-def onehot_gbt_submissions(spark: SparkSession, folder: str, trees: int = 20) -> DataFrame:
+def onehot_gbt_submissions(spark: SparkSession, folder: str, trees: int = 30) -> DataFrame:
     """The two presets (with and without column sampling) on the one-hot features, one file each."""
     t = feats.onehot_feature_table(spark, folder)
     weight = class_weight_of(t)
@@ -220,7 +220,7 @@ def onehot_gbt_submissions(spark: SparkSession, folder: str, trees: int = 20) ->
     base = scratch_path(spark, "onehot_submissions")
     outs = []
     for name, column_fraction in (("gbt_colsample", "0.8"), ("gbt_full", "all")):
-        params = TreeParams(trees=trees, depth=5, rate=0.1, row_fraction=0.8, column_fraction=column_fraction)
+        params = TreeParams(trees=trees, row_fraction=0.8, column_fraction=column_fraction)
         holdout = boosting.fit(t.filter(F.col("split") == "train"), cols, LABEL, weight, params)
         curve_rows(holdout, t.filter(F.col("split").isin("train", "valid"))).write.parquet(f"{base}/{name}_curve")
         full = boosting.fit(t.filter(F.col(LABEL).isNotNull()), cols, LABEL, weight, params)
@@ -256,7 +256,7 @@ def fit_transaction_model(spark: SparkSession, folder: str, params: TreeParams |
     t = feats.transaction_feature_table(spark, folder)
     weight = class_weight_of(t)
     cols = feats.feature_columns(t)
-    candidates = [params] if params else [TreeParams(trees=20, depth=4), TreeParams(trees=20, depth=6)]
+    candidates = [params] if params else [TreeParams(), TreeParams(depth=5, min_instances=20, row_fraction=0.7)]
     best = None
     for p in candidates:
         m = boosting.fit(t.filter(F.col("split") == "train"), cols, LABEL, weight, p)
@@ -289,7 +289,7 @@ def saved_transaction_model(spark: SparkSession, folder: str) -> str:
 
 def model_persist(spark: SparkSession, folder: str) -> DataFrame:
     """Fit, save, reload in a new session and score: both scores side by side."""
-    model, _, t = fit_transaction_model(spark, folder, TreeParams(trees=5, depth=4))
+    model, _, t = fit_transaction_model(spark, folder, TreeParams(trees=5))
     path = scratch_path(spark, "persisted_model")
     model.write().save(path)
     reloaded = PipelineModel.load(path)
@@ -300,23 +300,36 @@ def model_persist(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hyperparameter_search(spark: SparkSession, folder: str, n_trials: int = 2, seed: int = 7,
-                          tree_range: tuple[int, int] = (500, 1000)) -> DataFrame:
-    """Seeded random search over trees, even depth, rate and row fraction, scored by validation AUC."""
+                          tree_range: tuple[int, int] = (500, 1000), parallelism: int = 4) -> DataFrame:
+    """Seeded random search over trees, even depth, rate and row fraction, scored by validation AUC.
+
+    Draws come from one seeded generator, so the same seed gives the same
+    trials.  Trials are independent fits, submitted from a few driver threads
+    at once so that their Spark jobs share the cluster.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     rng = np.random.default_rng(seed)
-    t = feats.onehot_feature_table(spark, folder)
-    weight = class_weight_of(t)
-    cols = feats.feature_columns(t)
-    rows = []
+    draws = []
     for trial in range(1, n_trials + 1):
         trees = int(rng.integers(tree_range[0], tree_range[1] + 1))
         depth = int(rng.choice(np.arange(4, 17, 2)))
         rate = float(rng.uniform(0.01, 0.2))
         frac = float(1.0 - rng.uniform(0.0, 1.0))
-        frac = frac if frac > 0 else 1.0
-        p = TreeParams(trees=trees, depth=depth, rate=rate, row_fraction=frac)
-        m = boosting.fit(t.filter(F.col("split") == "train"), cols, LABEL, weight, p)
-        auc = auc_of(boosting.score(m, t.filter(F.col("split") == "valid")))
-        rows.append((trial, trees, depth, rate, frac, float(auc) if auc is not None else None))
+        draws.append((trial, trees, depth, rate, frac if frac > 0 else 1.0))
+    t = feats.onehot_feature_table(spark, folder)
+    weight = class_weight_of(t)
+    cols = feats.feature_columns(t)
+    train, valid = t.filter(F.col("split") == "train"), t.filter(F.col("split") == "valid")
+
+    def run(draw):
+        trial, trees, depth, rate, frac = draw
+        m = boosting.fit(train, cols, LABEL, weight, TreeParams(trees=trees, depth=depth, rate=rate, row_fraction=frac))
+        auc = auc_of(boosting.score(m, valid))
+        return draw + (float(auc) if auc is not None else None,)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, n_trials))) as pool:
+        rows = list(pool.map(run, draws))
     best = max(rows, key=lambda r: (r[5] if r[5] is not None else -1, -r[0]))[0]
     return spark.createDataFrame([r + (r[0] == best,) for r in rows],
                                  "trial int, trees int, depth int, rate double, row_fraction double, "
