@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
+from riskframe.operators.wide import column_aggregates
+
 MOMENT_SCHEMA = StructType([
     StructField("by", LongType()), StructField("g", IntegerType()),
     StructField("i", IntegerType()), StructField("j", IntegerType()),
@@ -87,8 +89,8 @@ def pair_moments(df: DataFrame, groups: list[list[str]], by: str | None = None)
     """
     columns = sorted({c for grp in groups for c in grp}, key=lambda c: [x for grp in groups for x in grp].index(c))
     pos = {c: k for k, c in enumerate(columns)}
-    means = df.agg(*[F.avg(c).alias(f"m{k}") for k, c in enumerate(columns)]).first()
-    shifts = [float(means[f"m{k}"]) if means[f"m{k}"] is not None else 0.0 for k in range(len(columns))]
+    _, means = column_aggregates(df, columns, lambda c: {"m": F.avg(c)})
+    shifts = [float(means[c]["m"]) if means[c]["m"] is not None else 0.0 for c in columns]
     idx_groups = [[pos[c] for c in grp] for grp in groups]
     sel = ([F.col(by).cast("double").alias("__by")] if by else []) + [F.col(c).cast("double") for c in columns]
     parallelism = df.sparkSession.sparkContext.defaultParallelism

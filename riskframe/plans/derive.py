@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from riskframe.functions import rules
 from riskframe.operators import encode, groups
 from riskframe.operators.moments import covariance_matrix, top_components
+from riskframe.operators.wide import column_aggregates
 from riskframe.plans.cleaning import DEVICE_BRAND_SQL
 from riskframe.session import scratch_path
 from riskframe.sources.tables import (KEY, LABEL, load_both_transactions, load_combined, load_identity,
@@ -212,18 +213,17 @@ def null_group_components(df: DataFrame, columns: list[str]) -> tuple[DataFrame,
     One aggregate finds null counts and ranges, one moment pass finds every
     group's covariance, and one projection scores all groups.
     """
-    aggs = [F.sum(F.col(c).isNull().cast("long")).alias(f"n{i}") for i, c in enumerate(columns)]
-    aggs += [F.min(F.coalesce(F.col(c), F.lit(-1.0))).alias(f"lo{i}") for i, c in enumerate(columns)]
-    aggs += [F.max(F.coalesce(F.col(c), F.lit(-1.0))).alias(f"hi{i}") for i, c in enumerate(columns)]
-    row = df.agg(*aggs).first()
+    _, stats = column_aggregates(df, columns, lambda c: {
+        "n": F.sum(F.col(c).isNull().cast("long")),
+        "lo": F.min(F.coalesce(F.col(c), F.lit(-1.0))), "hi": F.max(F.coalesce(F.col(c), F.lit(-1.0)))})
     by_count: dict[int, list[str]] = {}
-    for i, c in enumerate(columns):
-        by_count.setdefault(int(row[f"n{i}"] or 0), []).append(c)
+    for c in columns:
+        by_count.setdefault(int(stats[c]["n"] or 0), []).append(c)
     groups_ = [{"grp": cols[0], "null_count": n, "columns": cols} for n, cols in by_count.items()]
     groups_.sort(key=lambda g: columns.index(g["grp"]))
     scaled_cols = {}
-    for i, c in enumerate(columns):
-        lo, hi = row[f"lo{i}"], row[f"hi{i}"]
+    for c in columns:
+        lo, hi = stats[c]["lo"], stats[c]["hi"]
         filled = F.coalesce(F.col(c), F.lit(-1.0))
         scaled_cols[c] = F.lit(0.0) if hi is None or hi == lo else (filled - F.lit(lo)) / F.lit(hi - lo)
     scaled = df.select(KEY, *[v.alias(k) for k, v in scaled_cols.items()])

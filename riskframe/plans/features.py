@@ -175,3 +175,15 @@ def engineered_feature_table(spark: SparkSession, folder: str) -> DataFrame:
 def engineered_features(spark: SparkSession, folder: str) -> DataFrame:
     """The engineered feature table (one row per distinct transaction of both tables)."""
     return engineered_feature_table(spark, folder)
+
+
+def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Both transaction files cleaned by the preset, with the computed redundant columns dropped.
+
+    Addresses and mail domains are bucketed, card and flag texts coded, seconds turned into a
+    day number; ``source`` tells labelled from unlabelled rows.
+    """
+    drop = drop_list(spark, folder)
+    parts = [cleaning.clean_transactions(load_transactions(spark, folder, which), drop)
+             .withColumn("source", F.lit(which)) for which in ("train", "test")]
+    return parts[0].unionByName(parts[1], allowMissingColumns=True)

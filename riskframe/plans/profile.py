@@ -1,9 +1,9 @@
 """Profiling jobs over the wide transaction and identity tables.
 
-Each job computes all of its per-column statistics in ONE aggregate over the
-table (one scan, map-side partial aggregation, a single-row result) and then
-unpivots that row into one row per column with ``explode`` -- no per-column
-jobs and no driver loops.
+Per-column statistics are aggregates over column chunks (``operators.wide``):
+each chunk reads only its columns, with map-side partial aggregation and a
+single-row result, so only a few numbers per column reach the driver.  Value
+and distinct counts explode (column, value) pairs and aggregate by hash.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
+from riskframe.operators.wide import column_aggregates
 from riskframe.session import scratch_path
 from riskframe.sources.tables import LABEL, load_identity, load_transactions
 
@@ -21,36 +22,14 @@ CATEGORICAL_COLUMNS = ["ProductCD", "card4", "card6", "P_emaildomain", "R_emaild
 ]
 
 
-def _unpivot_row(agg_row: DataFrame, entries: list[tuple[str, dict]], schema: list[tuple[str, str]]) -> DataFrame:
-    """Turn a one-row aggregate into one row per entry.
-
-    ``entries`` lists, per output row, a mapping of output field -> Column over
-    the aggregate row; ``schema`` fixes field names and types.
-    """
-    structs = []
-    for _, fields in entries:
-        structs.append(F.struct(*[
-            (fields[name] if name in fields else F.lit(None)).cast(typ).alias(name)
-            for name, typ in schema
-        ]))
-    return agg_row.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
-
-
 def null_count_rows(df: DataFrame, table: str) -> DataFrame:
-    """Null count and share of every column of ``df`` (one aggregate)."""
+    """Null count and share of every column of ``df`` (column-chunked aggregates)."""
     cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("__rows")] + [
-        F.sum(F.col(c).isNull().cast("long")).alias(f"n{i}") for i, c in enumerate(cols)
-    ]
-    row = df.agg(*aggs)
-    entries = [
-        (c, {"tbl": F.lit(table), "column": F.lit(c), "null_count": F.coalesce(F.col(f"n{i}"), F.lit(0)),
-             "null_share": F.coalesce(F.col(f"n{i}"), F.lit(0)) / F.col("__rows"), "__pos": F.lit(i)})
-        for i, c in enumerate(cols)
-    ]
-    schema = [("tbl", "string"), ("column", "string"), ("null_count", "bigint"),
-              ("null_share", "double"), ("__pos", "int")]
-    return _unpivot_row(row, entries, schema)
+    rows, stats = column_aggregates(df, cols, lambda c: {"n": F.sum(F.col(c).isNull().cast("long"))})
+    data = [(table, c, int(stats[c]["n"] or 0), (float(stats[c]["n"] or 0) / rows) if rows else None, i)
+            for i, c in enumerate(cols)]
+    return df.sparkSession.createDataFrame(
+        data, "tbl string, column string, null_count bigint, null_share double, __pos int")
 
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,24 +68,18 @@ def table_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Row and column counts plus per-column non-null count, minimum and maximum."""
     df = load_transactions(spark, folder, "train")
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f.name)
-        aggs += [F.count(c).alias(f"n{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
-    row = df.agg(*aggs)
-    entries = []
+    rows, stats = column_aggregates(df, df.columns, lambda c: {"n": F.count(c), "lo": F.min(c), "hi": F.max(c)})
+    data = []
     for i, f in enumerate(fields):
-        e = {"column": F.lit(f.name), "position": F.lit(i + 1), "rows": F.col("__rows"),
-             "columns": F.lit(len(fields)), "non_null": F.col(f"n{i}")}
-        if isinstance(f.dataType, NumericType):
-            e["min_num"], e["max_num"] = F.col(f"lo{i}"), F.col(f"hi{i}")
-        elif isinstance(f.dataType, StringType):
-            e["min_text"], e["max_text"] = F.col(f"lo{i}"), F.col(f"hi{i}")
-        entries.append((f.name, e))
-    schema = [("column", "string"), ("position", "int"), ("rows", "bigint"), ("columns", "int"),
-              ("non_null", "bigint"), ("min_num", "double"), ("max_num", "double"),
-              ("min_text", "string"), ("max_text", "string")]
-    return _unpivot_row(row, entries, schema)
+        s = stats[f.name]
+        numeric = isinstance(f.dataType, NumericType)
+        text = isinstance(f.dataType, StringType)
+        data.append((f.name, i + 1, rows, len(fields), int(s["n"]),
+                     float(s["lo"]) if numeric and s["lo"] is not None else None,
+                     float(s["hi"]) if numeric and s["hi"] is not None else None,
+                     s["lo"] if text else None, s["hi"] if text else None))
+    return spark.createDataFrame(data, "column string, position int, rows bigint, columns int, non_null bigint, "
+                                       "min_num double, max_num double, min_text string, max_text string")
 
 
 def _canonical_text(c, dtype):

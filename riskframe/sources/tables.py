@@ -35,7 +35,9 @@ def distinct_by_key(df: DataFrame, key: str = KEY) -> DataFrame:
     map-side anti join untouched, and only the few copied rows are shuffled to
     be collapsed.  A large key set falls back to ``dropDuplicates``.
     """
-    dup_keys = df.groupBy(key).count().filter(F.col("count") > 1).select(key)
+    # the repeated keys are few; caching them lets every plan built on this
+    # table reuse one key pass instead of repeating it
+    dup_keys = df.groupBy(key).count().filter(F.col("count") > 1).select(key).cache()
     n_dup = dup_keys.count()
     if n_dup == 0:
         return df
