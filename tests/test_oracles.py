@@ -1,5 +1,7 @@
 """Each job with a SQL statement of its result is compared with DuckDB at scale 0.01."""
 
+import os
+
 import pytest
 
 from riskframe.plans import cleaning, columns, derive, profile, scores, splits
@@ -51,3 +53,14 @@ def test_matches_reference_sql(spark, sf01, name):
     job, sql = CASES[name]
     got, want = compare(job(spark, sf01), sql, sf01)
     assert_same(got, want)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_rows(spark, data_dir, name):
+    """The small copy with nulls, repeated rows and repeated keys."""
+    folder = os.path.join(data_dir, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables")
+    job, sql = CASES[name]
+    got, want = compare(job(spark, folder), sql, folder)
+    assert_same(got, want)
