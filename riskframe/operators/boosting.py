@@ -37,7 +37,7 @@ class TreeParams:
     extra: dict = field(default_factory=dict)
 
 
-# The reference's cluster presets, expressed in MLlib terms.
+# Full-size cluster presets (thousands of deep trees), expressed in MLlib terms.
 PRESET_COLSAMPLE = TreeParams(trees=3000, depth=16, rate=0.01, row_fraction=0.8, column_fraction="0.8")
 PRESET_FULL = TreeParams(trees=3000, depth=16, rate=0.01, row_fraction=0.8, column_fraction="all")
 

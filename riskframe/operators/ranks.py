@@ -31,7 +31,9 @@ def _bucket_column(df: DataFrame, order: str, n_rows: int) -> DataFrame:
     tmp = "__order_d"
     df = df.withColumn(tmp, F.col(order).cast("double"))
     edges = df.agg(F.percentile_approx(tmp, probs, 10_000).alias("q")).first()["q"] or []
-    splits = [float("-inf")] + sorted(set(float(e) for e in edges)) + [float("inf")]
+    inner = sorted(set(float(e) for e in edges if e is not None))
+    # a bucketizer needs at least one inner split; with no data any value will do
+    splits = [float("-inf")] + (inner or [0.0]) + [float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol=tmp, outputCol="__bucket", handleInvalid="keep")
     return bucketizer.transform(df).drop(tmp)
 

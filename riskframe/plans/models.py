@@ -2,7 +2,7 @@
 
 Feature tables are materialised once (see ``features``); every fit is an
 MLlib ``GBTClassifier`` over them.  Tree counts default to laptop sizes
-(``TreeParams``); the reference's cluster presets live in ``boosting``.
+(``TreeParams``); the full-size cluster presets live in ``boosting``.
 """
 
 from __future__ import annotations
@@ -51,12 +51,24 @@ def gbt_train_score(spark: SparkSession, folder: str, params: TreeParams | None
     return boosting.score(model, t).select(KEY, "split", "score")
 
 
-def curve_rows(model: PipelineModel, df: DataFrame, split_col: str = "split") -> DataFrame:
-    """(split, iteration, metric, value) for every round of a fitted model."""
+def _staged_long(model: PipelineModel, df: DataFrame, split_col: str) -> DataFrame:
     staged = boosting.staged_probabilities(model, df.select(KEY, LABEL, split_col, *feats.feature_columns(df)))
     long = staged.select(split_col, F.col(LABEL).alias("label"),
                          F.posexplode("staged").alias("i", "p")).withColumn("iteration", (F.col("i") + 1).cast("int"))
-    long = long.cache()
+    return long.cache()
+
+
+def auc_by_round(model: PipelineModel, df: DataFrame) -> list[float | None]:
+    """Validation AUC after each round, in round order (what early stopping watches)."""
+    long = _staged_long(model, df.withColumn("__s", F.lit(0)), "__s")
+    rows = metrics.auc_by(long, ["iteration"], "p", "label").collect()
+    by_round = {r["iteration"]: r["auc"] for r in rows}
+    return [by_round.get(i) for i in range(1, len(boosting.trees_of(model).trees) + 1)]
+
+
+def curve_rows(model: PipelineModel, df: DataFrame, split_col: str = "split") -> DataFrame:
+    """(split, iteration, metric, value) for every round of a fitted model."""
+    long = _staged_long(model, df, split_col)
     by = [split_col, "iteration"]
     auc = metrics.auc_by(long, by, "p", "label").select(*by, F.lit("auc").alias("metric"), F.col("auc").alias("value"))
     ll = metrics.log_loss_by(long, by, "p", "label").select(*by, F.lit("logloss").alias("metric"),
@@ -92,17 +104,17 @@ def early_stopping(spark: SparkSession, folder: str, patience: int = 100, max_ro
     params.trees = max_rounds
     t = feats.onehot_feature_table(spark, folder)
     model = _fit_split(spark, folder, t, params, F.col("split") == "train", f"onehot-train-{params}")
-    curve = curve_rows(model, t.filter(F.col("split") == "valid"))
-    aucs = [r["value"] for r in curve.filter(F.col("metric") == "auc").orderBy("iteration").collect()]
+    aucs = auc_by_round(model, t.filter(F.col("split") == "valid"))
     rounds, best_i, stopped = stopping_round(aucs, patience)
-    return spark.createDataFrame([(int(rounds), int(best_i), float(aucs[best_i - 1]), bool(stopped))],
+    best_auc = float(aucs[best_i - 1]) if best_i else None
+    return spark.createDataFrame([(int(rounds), int(best_i), best_auc, bool(stopped))],
                                  "rounds_trained int, best_iteration int, best_auc double, stopped boolean")
 
 
 def fold_models(spark: SparkSession, folder: str, k: int = 10, params: TreeParams | None = None,
                 early_stop: int | None = None):
     """Fit one model per fold on the other folds' rows; returns (table with folds, [(model, rounds)])."""
-    params = params or TreeParams(trees=50, depth=4, rate=0.05)
+    params = params or TreeParams(trees=20)
     memo = (id(spark), folder, f"folds-{k}-{params}-{early_stop}")
     if memo in _FITTED:
         return _FITTED[memo]
@@ -116,16 +128,17 @@ def fold_models(spark: SparkSession, folder: str, k: int = 10, params: TreeParam
         model = boosting.fit(t.filter(F.col("fold").isNotNull() & (F.col("fold") != i)), cols, LABEL, None, params)
         rounds = len(boosting.trees_of(model).trees)
         if early_stop is not None:
-            held = t.filter(F.col("fold") == i)
-            curve = curve_rows(model, held.withColumn("split", F.lit("valid")))
-            aucs = [r["value"] for r in curve.filter(F.col("metric") == "auc").orderBy("iteration").collect()]
-            rounds = stopping_round(aucs, early_stop)[1]
+            aucs = auc_by_round(model, t.filter(F.col("fold") == i))
+            # a held-out fold with one class has no AUC; it then keeps every round
+            rounds = stopping_round(aucs, early_stop)[1] or rounds
         models.append((model, rounds))
     _FITTED[memo] = (t, models)
     return _FITTED[memo]
 
 
 def _staged_score(model, df, rounds):
+    if rounds >= len(boosting.trees_of(model).trees):
+        return boosting.score(model, df)
     staged = boosting.staged_probabilities(model, df, rounds=[rounds])
     return staged.withColumn("score", F.col("staged")[0]).drop("staged")
 
@@ -292,11 +305,15 @@ def model_persist(spark: SparkSession, folder: str) -> DataFrame:
     model, _, t = fit_transaction_model(spark, folder, TreeParams(trees=5))
     path = scratch_path(spark, "persisted_model")
     model.write().save(path)
-    reloaded = PipelineModel.load(path)
     test = t.filter(F.col("split") == "test")
     a = boosting.score(model, test).select(KEY, F.col("score").alias("score_fitted"))
-    b = boosting.score(reloaded, test).select(KEY, F.col("score").alias("score_reloaded"))
-    return a.join(b, KEY)
+    # a separate session loads the saved chain and scores the same rows
+    other = spark.newSession()
+    reloaded = PipelineModel.read().session(other).load(path)
+    other_rows = other.read.parquet(*t.inputFiles()).filter(F.col("split") == "test")
+    scored_path = scratch_path(spark, "persisted_model_scores")
+    boosting.score(reloaded, other_rows).select(KEY, F.col("score").alias("score_reloaded")).write.parquet(scored_path)
+    return a.join(spark.read.parquet(scored_path), KEY)
 
 
 def hyperparameter_search(spark: SparkSession, folder: str, n_trials: int = 2, seed: int = 7,

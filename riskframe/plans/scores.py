@@ -106,7 +106,7 @@ def final_blend_files(spark: SparkSession, folder: str) -> DataFrame:
 # and defines blends as means of earlier results; a round is four blends.
 # Chain 1 names results 4..31 (final: 31); chain 2 names results 4..15
 # (final: 15), where results 4-7 are built on 1, 2, 3, results 8-11 on 7, 4, 5
-# and results 12-15 on 10, 11, 7, as the averaging notebook re-binds its inputs.
+# and results 12-15 on 10, 11, 7 (each round re-binds its three inputs).
 CASCADE_CHAINS = {
     1: {"start": ("kfold_leafwise.csv", "gbt_full.csv", "blend_round1.csv"), "final": 31, "blends": [
         (4, (1, 2)), (5, (2, 3)), (6, (1, 3)), (7, (1, 2, 3)),

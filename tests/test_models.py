@@ -68,7 +68,9 @@ def test_persisted_model_scores_identically(spark, sf01):
 
 def test_streaming_scores_equal_batch_scores(spark, sf01):
     from riskframe.streaming.incremental import incremental_scoring
-    streamed = {r[KEY]: r.isFraud for r in incremental_scoring(spark, sf01).collect()}
+    rows = incremental_scoring(spark, sf01).collect()
+    streamed = {r[KEY]: r.isFraud for r in rows}
+    assert len(rows) == len(streamed)
     batch = {r[KEY]: r.isFraud for r in models.transaction_only_model(spark, sf01).collect()}
     test_ids = spark.read.parquet(f"{sf01}/txn_test.parquet").select(KEY).distinct().count()
     assert len(streamed) == test_ids

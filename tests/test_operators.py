@@ -137,3 +137,10 @@ def test_value_frequencies_sum_to_one(spark):
     df = spark.createDataFrame([("a",), ("b",), ("a",), (None,)], "c string")
     total = groups.value_frequencies(df, ["c"]).agg(F.sum("share")).first()[0]
     assert math.isclose(total, 1.0)
+
+
+def test_global_row_number_on_empty_and_single_rows(spark):
+    empty = spark.createDataFrame([], "TransactionID long, t double")
+    assert global_row_number(empty, "t", tiebreak=["TransactionID"]).count() == 0
+    one = spark.createDataFrame([(7, 1.5)], "TransactionID long, t double")
+    assert global_row_number(one, "t", tiebreak=["TransactionID"], name="rn").first().rn == 0
