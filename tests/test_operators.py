@@ -144,3 +144,31 @@ def test_global_row_number_on_empty_and_single_rows(spark):
     assert global_row_number(empty, "t", tiebreak=["TransactionID"]).count() == 0
     one = spark.createDataFrame([(7, 1.5)], "TransactionID long, t double")
     assert global_row_number(one, "t", tiebreak=["TransactionID"], name="rn").first().rn == 0
+
+
+def test_global_row_number_spreads_a_hot_value(spark, monkeypatch):
+    from riskframe.operators import ranks
+    monkeypatch.setattr(ranks, "ROWS_PER_BUCKET", 50)
+    # 40% of the rows share t = 5; the rest spread over a few values, one negative
+    rows = [(i, 5 if i % 5 < 2 else (i * 31) % 17 - 3) for i in range(2000)]
+    df = spark.createDataFrame(rows, "TransactionID long, t long").repartition(7)
+    got = {r.TransactionID: r.rn for r in global_row_number(df, "t", tiebreak=["TransactionID"], name="rn").collect()}
+    expected = {k: i for i, (k, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
+    assert got == expected
+    sizes = [r["count"] for r in ranks._bucket_column(df, "t", 2000, ["TransactionID"])
+             .groupBy("__bucket").count().collect()]
+    assert max(sizes) < 300
+
+
+def test_global_row_number_hot_value_within_groups(spark, monkeypatch):
+    from riskframe.operators import ranks
+    monkeypatch.setattr(ranks, "ROWS_PER_BUCKET", 40)
+    rows = [(i, i % 2, 0.5 if i % 3 else i / 1000) for i in range(1200)]
+    df = spark.createDataFrame(rows, "TransactionID long, g int, s double")
+    got = {r.TransactionID: r.rn
+           for r in global_row_number(df, "s", tiebreak=["TransactionID"], partition=["g"], name="rn").collect()}
+    expected = {}
+    for g in (0, 1):
+        part = sorted((r for r in rows if r[1] == g), key=lambda r: (r[2], r[0]))
+        expected.update({r[0]: i for i, r in enumerate(part)})
+    assert got == expected
