@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import metrics
+from riskframe.operators.joins import lookup_join
+from riskframe.operators.ranks import bucketed_running_sum, global_row_number
 from riskframe.session import scratch_path
 from riskframe.sources.tables import KEY, LABEL, load_member_scores, load_transactions, read_table
 
@@ -191,7 +193,6 @@ def flagged_transactions(spark: SparkSession, folder: str, member: str = "gbt_fu
     template = read_table(spark, folder, "score_template").select(KEY)
     s = (load_member_scores(spark, folder).filter((F.col("member") == member) & (F.col("isFraud") > t))
          .join(template, KEY, "left_semi").select(KEY, F.col("isFraud").alias("score")))
-    from riskframe.operators.ranks import global_row_number
     ranked = global_row_number(s, "score", tiebreak=[KEY], name="r0")
     return ranked.select(KEY, "score", (F.col("r0") + 1).cast("int").alias("rnk"))
 
@@ -217,6 +218,43 @@ def error_rate(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.error_by(labelled_scores(spark, folder), ["member"], "score", "label")
 
 
+DECILES = list(range(1, 10))
+
+
+def member_score_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per prediction file, the shape of its scores, to spot rounded or truncated files before blending.
+
+    Columns: ``n`` scored transactions, ``n_distinct`` distinct scores, ``tie_share`` (share of rows
+    repeating a score another row holds: high for rounded files), ``top_share`` (share of the most
+    common score: high for files clipped at 0 or 1), minimum, exact deciles ``p10`` .. ``p90`` (the
+    value at 0-based rank floor(k(n-1)/10) of the sorted scores), maximum and mean.
+
+    Scores are first counted per (member, score), so the deciles come from running counts over
+    distinct scores (``bucketed_running_sum``, spread over many tasks) and no member's scores are
+    ever gathered into one task.
+    """
+    s = load_member_scores(spark, folder).filter(F.col("isFraud").isNotNull())
+    counts = s.groupBy("member", F.col("isFraud").cast("double").alias("score")).agg(
+        F.count(F.lit(1)).alias("cnt")).persist()
+    summary = counts.groupBy("member").agg(
+        F.sum("cnt").alias("n"), F.count(F.lit(1)).alias("n_distinct"), F.max("cnt").alias("top"),
+        F.min("score").alias("min_score"), F.max("score").alias("max_score"),
+        (F.sum(F.col("score") * F.col("cnt")) / F.sum("cnt")).alias("mean_score"))
+    run = bucketed_running_sum(counts, "score", "cnt", partition=["member"])
+    run = lookup_join(run, summary.select("member", "n"), "member", "inner")
+    deciles = []
+    for k in DECILES:
+        pos = F.expr(f"({k} * (n - 1)) div 10")
+        cover = (F.col("before") <= pos) & (pos < F.col("before") + F.col("cnt"))
+        deciles.append(F.max(F.when(cover, F.col("score"))).alias(f"p{k * 10}"))
+    picked = run.groupBy("member").agg(*deciles)
+    out = summary.join(picked, "member")
+    return out.select(
+        "member", "n", "n_distinct", (1 - F.col("n_distinct") / F.col("n")).alias("tie_share"),
+        (F.col("top") / F.col("n")).alias("top_share"), "min_score",
+        *[f"p{k * 10}" for k in DECILES], "max_score", "mean_score")
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the prediction-file jobs.
 _MEMBERS_SQL = "SELECT DISTINCT member, TransactionID, isFraud FROM member_scores"
 _ABC_SQL = f"""
@@ -291,3 +329,16 @@ ERROR_RATE_SQL = f"""
 SELECT member, COUNT(*) AS n, AVG(CASE WHEN CAST(score > 0.5 AS INTEGER) <> label THEN 1.0 ELSE 0.0 END) AS error
 FROM ({_LABELLED_SQL}) GROUP BY member
 """
+
+MEMBER_SCORE_PROFILE_SQL = """
+WITH s AS (SELECT DISTINCT member, TransactionID, CAST(isFraud AS DOUBLE) AS score FROM member_scores
+           WHERE isFraud IS NOT NULL),
+r AS (SELECT member, score, ROW_NUMBER() OVER (PARTITION BY member ORDER BY score) - 1 AS rk,
+             COUNT(*) OVER (PARTITION BY member) AS n FROM s),
+c AS (SELECT member, MAX(cnt) AS top FROM (SELECT member, score, COUNT(*) AS cnt FROM s GROUP BY 1, 2) GROUP BY 1)
+SELECT r.member, MAX(n) AS n, COUNT(DISTINCT score) AS n_distinct,
+  1 - COUNT(DISTINCT score) / MAX(n) AS tie_share, MAX(c.top) / MAX(n) AS top_share, MIN(score) AS min_score,
+""" + ",\n".join(f"  MAX(CASE WHEN rk = ({k} * (n - 1)) // 10 THEN score END) AS p{k * 10}" for k in DECILES) + """,
+  MAX(score) AS max_score, AVG(score) AS mean_score
+FROM r JOIN c USING (member) GROUP BY r.member
+"""
