@@ -225,6 +225,25 @@ def kfold_oof_submission(spark: SparkSession, folder: str, k: int = 10, patience
                     F.col("isFraud").alias("score")))
 
 
+def fold_auc_table(spark: SparkSession, folder: str, k: int = 10, patience: int = 5) -> DataFrame:
+    """The ten-fold run's AUC as a table: one row per fold and one pooled row (``fold`` null).
+
+    Each fold row carries its held-out rows, positives, exact AUC and the boosting rounds its
+    model kept after early stopping; the pooled row scores all out-of-fold rows together, so
+    runs with different features or presets can be compared by one query.
+    """
+    t, models = fold_models(spark, folder, k, early_stop=patience)
+    oof = out_of_fold_frame(t, models).withColumn("fold", F.col("fold").cast("int"))
+    per_fold = metrics.auc_by(oof, ["fold"], "score", LABEL)
+    # the pooled row is grouped under fold 0 (a null key would not survive the rank join), then nulled
+    pooled = (metrics.auc_by(oof.withColumn("fold", F.lit(0)), ["fold"], "score", LABEL)
+              .withColumn("fold", F.lit(None).cast("int")))
+    rounds = spark.createDataFrame([(i, r) for i, (_, r) in enumerate(models, start=1)], "fold int, rounds int")
+    folds = per_fold.join(F.broadcast(rounds), "fold", "left")
+    return folds.unionByName(pooled.withColumn("rounds", F.lit(None).cast("int"))).select(
+        "fold", "n", "positives", "auc", "rounds")
+
+
 def onehot_gbt_submissions(spark: SparkSession, folder: str, trees: int = 30) -> DataFrame:
     """The two presets (with and without column sampling) on the one-hot features, one file each."""
     t = feats.onehot_feature_table(spark, folder)

@@ -75,3 +75,32 @@ def test_streaming_scores_equal_batch_scores(spark, sf01):
     test_ids = spark.read.parquet(f"{sf01}/txn_test.parquet").select(KEY).distinct().count()
     assert len(streamed) == test_ids
     assert np.allclose([streamed[k] for k in batch], [batch[k] for k in batch], rtol=0, atol=1e-12)
+
+
+def _pairwise_auc(scores, labels):
+    s = np.asarray(scores, dtype=float)
+    y = np.asarray(labels)
+    pos, neg = s[y == 1], s[y == 0]
+    if len(pos) == 0 or len(neg) == 0:
+        return None
+    diff = pos[:, None] - neg[None, :]
+    return float(((diff > 0).sum() + 0.5 * (diff == 0).sum()) / (len(pos) * len(neg)))
+
+
+def test_fold_auc_table_matches_pairwise_counts(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    table = {r.fold: r for r in models.fold_auc_table(spark, folder, k=3, patience=2).collect()}
+    assert set(table) == {1, 2, 3, None}
+    t, fitted = models.fold_models(spark, folder, 3, early_stop=2)
+    oof = models.out_of_fold_frame(t, fitted).select("fold", "score", LABEL).collect()
+    for fold in (1, 2, 3):
+        rows = [r for r in oof if r.fold == fold]
+        got = table[fold]
+        assert got.n == len(rows) and got.positives == sum(r[LABEL] for r in rows)
+        want = _pairwise_auc([r.score for r in rows], [r[LABEL] for r in rows])
+        assert (got.auc is None and want is None) or math.isclose(got.auc, want, rel_tol=1e-9)
+        assert 1 <= got.rounds <= len(boosting.trees_of(fitted[fold - 1][0]).trees)
+    pooled = table[None]
+    assert pooled.n == len(oof) == sum(table[f].n for f in (1, 2, 3))
+    assert math.isclose(pooled.auc, _pairwise_auc([r.score for r in oof], [r[LABEL] for r in oof]), rel_tol=1e-9)
+    assert pooled.rounds is None
