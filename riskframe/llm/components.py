@@ -17,7 +17,7 @@ def _star(edges: DataFrame, larger_only: bool) -> DataFrame:
     if larger_only:
         edges = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
-    lowest = lowest.select("a", F.least("a", "low").alias("low"))
+    lowest = staged(lowest.select("a", F.least("a", "low").alias("low")), "lowest-neighbours")
     moved = edges.join(lowest, "a")
     if larger_only:
         moved = moved.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))

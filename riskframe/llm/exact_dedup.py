@@ -108,7 +108,7 @@ def _compared(docs: DataFrame, id_col: str, text_col: str):
     flagged = digests.withColumn("maybe", test("text_hash"))
     groups = (flagged.where("maybe").groupBy("text_sha256")
               .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
-    return flagged, test, groups
+    return flagged, test, staged(groups, "equal-texts")
 
 
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -93,6 +93,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.col("line") != F.xxhash64(F.lit("")))
     first = (held.groupBy("line").agg(F.min("doc").alias("earlier"), F.max("doc").alias("last"))
              .where(F.col("earlier") != F.col("last")).drop("last"))
+    first = staged(first, "first-holders")
     links = staged(held.join(first, "line").where(F.col("doc") != F.col("earlier"))
                    .select("doc", "earlier").distinct(), "document-links")
     one = lines.select("doc", "lines", "words").distinct()

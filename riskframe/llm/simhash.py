@@ -196,8 +196,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     named = (distinct.join(roots, distinct["fp"] == roots["node"], "left")
              .select("fp", "first_id", F.coalesce("root", "fp").alias("root")))
     named = staged(named, "fingerprint-roots")
-    smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = named.join(smallest, "root").select("fp", "component_id")
+    smallest = staged(named.groupBy("root").agg(F.min("first_id").alias("component_id")), "smallest-ids")
+    groups = staged(named.join(smallest, "root").select("fp", "component_id"), "fingerprint-groups")
     return prints.join(groups, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 

@@ -215,6 +215,7 @@ def archive_pages(pages: DataFrame, id_col: str = "page_id", payload_col: str =
     large = written.where(F.col("payload_bytes") >= MIN_REVISIT_BYTES)
     first = (large.groupBy("payload_digest").agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
              .where("n > 1 and first_id is not null").drop("n"))
+    first = staged(first, "first-payloads")
     repeats = large.join(first, "payload_digest").where(~F.col("page_id").eqNullSafe(F.col("first_id")))
     per_archive = repeats.groupBy("archive").agg(F.collect_list(
         F.struct("record", F.col("first_id").cast("string").alias("refers_to"))).alias("revisits"))
