@@ -18,8 +18,11 @@ empty table gives an empty result.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from struct import pack as pack_ids
 
 import numpy as np
 import pandas as pd
@@ -37,23 +40,56 @@ END_ID = 2
 SLACK = 1 / 64
 VOCABULARY = "word_bpe_49k.json"
 #: Words whose ids a worker remembers; the store is emptied when it is full.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
 
 PIECE = "doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 LEFT = PIECE + ", size_class int"
 
 
+#: A run of ASCII or Latin-1 letters, and ASCII signs after it that start no contraction or special token.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=>?@\[-`{-~]*)").fullmatch
+
+
+def _byte_letters() -> dict[int, str]:
+    """For each Latin-1 letter, the signs by which byte-level vocabularies write its UTF-8 bytes."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in shown]
+    sign = {b: chr(b) if b in shown else chr(256 + hidden.index(b)) for b in range(256)}
+    return {c: "".join(sign[b] for b in chr(c).encode()) for c in range(0xC0, 0x100)}
+
+
 class WordIds:
     """Token ids of whole texts as little-endian 32-bit bytes.
 
-    The vocabulary never joins ids over white space, so a text is encoded word
-    by word and each distinct word only once.
+    The vocabulary never joins ids over white space, nor over the end of a run
+    of letters, so each distinct word is encoded only once and the usual ones
+    without the tokenizer's normaliser.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.letters = _byte_letters()
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def _encoded(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _ids(self, word: str) -> bytes:
+        plain = PLAIN_WORD(word)
+        if not plain:
+            return self._encoded(word)
+        letters, signs = plain.groups()
+        letters = letters.lower()
+        ids = self.parts.get(letters)
+        if ids is None:
+            tokens = self.model.tokenize(letters if letters.isascii() else letters.translate(self.letters))
+            ids = self.parts[letters] = pack_ids(f"<{len(tokens)}I", *[t.id for t in tokens])
+        if signs and signs not in self.parts:
+            self.parts[signs] = self._encoded(signs)
+        return ids + self.parts[signs] if signs else ids
 
     def __call__(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
@@ -63,12 +99,19 @@ class WordIds:
         except KeyError:
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
-            for word in set(words):
+                self.parts.clear()
+            for word in words:
                 if word not in known:
-                    known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+                    known[word] = self._ids(word)
         return b"".join([known[w] for w in words])
 
 
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The encoder of this worker, which keeps its words from task to task."""
+    return WordIds(path)
+
+
 def size_class(length: int, capacity: int = CAPACITY, classes: int = CLASSES) -> int:
     """The largest i, up to ``classes``, for which i pieces of this length fit."""
     return min(capacity // length, classes)
@@ -193,7 +236,7 @@ def pack(docs: DataFrame, encoder: Callable[[], Callable[[str], bytes]], id_col:
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents by the public word vocabulary in ``tokenizer_dir`` (default: TOKENIZER_DIR)."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
-    return pack(docs, lambda: WordIds(path))
+    return pack(docs, lambda: word_ids(path))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
