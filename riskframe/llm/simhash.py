@@ -35,6 +35,8 @@ BLOCK_WIDTHS = (13, 13, 13, 13, 12)
 FANOUT = 16
 #: Rows that meet in one part of a crowded bucket; two parts are searched at a time.
 PART_ROWS = 4096
+#: Dealt rows that one task searches.
+ROWS_PER_TASK = 100_000
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -179,7 +181,8 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
     meets = F.transform(F.sequence(F.lit(0), parts - 1),
                         lambda other: F.least(own, other) * parts + F.greatest(own, other))
     rows = dealt.join(crowded, "bucket", "left").select("fp", "bucket", F.explode(meets).alias("part"))
-    return (rows.repartition("bucket", "part").sortWithinPartitions("bucket", "part")
+    tasks = max(1, distinct.count() * len(keys) // ROWS_PER_TASK)
+    return (rows.repartition(tasks, "bucket", "part").sortWithinPartitions("bucket", "part")
             .mapInPandas(_links_within, "a long, b long"))
 
 
