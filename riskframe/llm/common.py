@@ -24,3 +24,11 @@ def without_ids(docs: DataFrame, rejected: DataFrame, id_col: str) -> DataFrame:
     """Rows of ``docs`` whose id is not in ``rejected``; rows without an id always stay."""
     gone = rejected.select(rejected[id_col].alias("rejected_id"))
     return docs.join(gone, docs[id_col] == gone["rejected_id"], "left_anti")
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or with underscores added until no column of the table is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

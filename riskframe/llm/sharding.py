@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import staged
+from riskframe.llm.common import free_name, staged
 from riskframe.sources.tables import read_table
 
 LOW, HIGH = -(1 << 63), (1 << 63) - 1
@@ -91,7 +91,7 @@ def find_splitters(rows: DataFrame, targets: list[float], miss: float, probes_ea
 
 def balanced_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text",
                     tolerance: float = 0.002, rows_per_task: int = 200_000) -> DataFrame:
-    """All documents with their columns, plus ``shard`` and ``slot``.
+    """All documents with their columns, plus ``shard`` and ``slot``, which replace columns of these names.
 
     Shards differ from equal bytes by about ``tolerance`` of their size.
     Documents heavier than that would make cuts coarse, so they are ordered and
@@ -134,12 +134,12 @@ def balanced_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", te
                        light_range // pieces * (pieces + 1) + light_range % pieces + 1)
         return pd.DataFrame({"range": own.astype(np.int32), "start": starts[own]})
 
-    columns = [docs[c] for c in docs.columns]
-    placed = docs.select(F.struct(*columns).alias("doc"), F.struct(id_col, text_col).alias("own"), key.alias("key"),
-                         place(key, weight(F.col(text_col))).alias("at")).withColumn("range", F.col("at.range"))
-    order = Window.partitionBy("range").orderBy("key", "own")
-    slot = (F.col("at.start") + F.row_number().over(order) - 1).cast("long")
-    return placed.select("doc.*", F.floor(F.col("range") / (pieces + 1)).cast("int").alias("shard"), slot.alias("slot"))
+    at, text_hash, order_by = (free_name(docs, name) for name in ("at", "text_hash", "order_key"))
+    placed = docs.withColumns({order_by: key, text_hash: F.xxhash64(text_col), at: place(key, weight(F.col(text_col)))})
+    order = Window.partitionBy(f"{at}.range").orderBy(order_by, id_col, text_hash)
+    return placed.withColumns({
+        "slot": (F.col(f"{at}.start") + F.row_number().over(order) - 1).cast("long"),
+        "shard": F.floor(F.col(f"{at}.range") / (pieces + 1)).cast("int")}).drop(at, text_hash, order_by)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
