@@ -40,7 +40,7 @@ END_ID = 2
 SLACK = 1 / 64
 VOCABULARY = "word_bpe_49k.json"
 #: Words whose ids a worker remembers; the store is emptied when it is full.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 
 PIECE = "doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 LEFT = PIECE + ", size_class int"
@@ -92,18 +92,16 @@ class WordIds:
         return ids + self.parts[signs] if signs else ids
 
     def __call__(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        known = self.known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
+        words, known = text.replace("\n", " ").split(" "), self.known
+        ids = [*map(known.get, words)]
+        if None in ids:
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
                 self.parts.clear()
-            for word in words:
-                if word not in known:
-                    known[word] = self._ids(word)
-        return b"".join([known[w] for w in words])
+            for k, word in enumerate(words):
+                if ids[k] is None:
+                    ids[k] = known[word] = known.get(word) or self._ids(word)
+        return b"".join(ids)
 
 
 @lru_cache(maxsize=1)

@@ -50,6 +50,8 @@ MIN_PREFIX, MAX_PREFIX = 3, 8
 CONTEXT_WORDS, WINDOW_WORDS = 6, 50
 QUOTED_WEIGHT = 0.3
 QUOTES = re.compile("[\"“”„«»]")
+#: Words whose match a worker remembers; the store is emptied when it is full.
+REMEMBERED_WORDS = 200_000
 REPORTING = frozenset("said says wrote called calls quoted quote quotes cited reads reported word words term slur".split())
 
 
@@ -211,7 +213,7 @@ class FuzzyLexicon:
         """The term that this word spells or nearly spells."""
         if word in self.known:
             return self.known[word]
-        if len(self.known) > 500_000:
+        if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         self.known[word] = found = self._find(word)
         return found
