@@ -1,30 +1,18 @@
-"""Joins of fact rows to small statistics tables.
+"""Joins of fact rows to statistics tables.
 
-Group statistics (means, modes, frequencies, dictionaries) have one row per
-key value, so they are usually tiny next to the fact table.  They are
-broadcast only after their row count has been measured against a bound; a
-larger table is joined with a regular shuffle join, where adaptive execution
-splits skewed keys (one card group can hold a large share of the rows).
+Group statistics (means, modes, frequencies, dictionaries) have one row per key
+value.  They are written once, so the planner knows their bytes: it broadcasts a
+small table and shuffles a large one, where adaptive execution splits skewed
+keys (one card group can hold a large share of the rows).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest statistics table (rows) that is shipped to every executor.
-MAX_BROADCAST_ROWS = 2_000_000
+from riskframe.session import staged
 
 
-def lookup_join(df: DataFrame, stats: DataFrame, on, how: str = "left",
-                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``df`` to a statistics table, broadcasting it only when its size is bounded.
-
-    The statistics table is cached (it is small by construction and is read
-    twice: once to count it, once by the join).
-    """
-    stats = stats.cache()
-    n = stats.count()
-    if n <= max_rows:
-        stats = F.broadcast(stats)
-    return df.join(stats, on, how)
+def lookup_join(df: DataFrame, stats: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join ``df`` to a statistics table; the planner chooses the join by the table's size."""
+    return df.join(staged(stats, "statistics"), on, how)

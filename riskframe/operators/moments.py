@@ -5,10 +5,9 @@ is too many expressions for one SQL aggregate.  Instead each task folds its
 Arrow batches into small p x p matrices with NumPy (counts, sums, sums of
 squares and cross products over rows where both columns are present) and
 emits them as rows; a ``groupBy`` sums the partial matrices.  The data are
-scanned once, the shuffle carries only (tasks x pairs) rows, and the number of
-tasks is capped at the cluster's parallelism so that the shuffle does not grow
-with the data.  Values are shifted by the column means first, which keeps the
-sums well conditioned.
+scanned once and the shuffle carries only (tasks x pairs) rows, a few megabytes
+for each input split.  Values are shifted by the column means first, which keeps
+the sums well conditioned.
 """
 
 from __future__ import annotations
@@ -93,11 +92,7 @@ def pair_moments(df: DataFrame, groups: list[list[str]], by: str | None = None)
     shifts = [float(means[c]["m"]) if means[c]["m"] is not None else 0.0 for c in columns]
     idx_groups = [[pos[c] for c in grp] for grp in groups]
     sel = ([F.col(by).cast("double").alias("__by")] if by else []) + [F.col(c).cast("double") for c in columns]
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    narrow = df.select(*sel)
-    if narrow.rdd.getNumPartitions() > parallelism:
-        narrow = narrow.coalesce(parallelism)
-    partial = narrow.mapInArrow(_fold_factory(idx_groups, shifts, by is not None), MOMENT_SCHEMA)
+    partial = df.select(*sel).mapInArrow(_fold_factory(idx_groups, shifts, by is not None), MOMENT_SCHEMA)
     summed = partial.groupBy("by", "g", "i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
     spark = df.sparkSession
     names = spark.createDataFrame(

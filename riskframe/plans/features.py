@@ -17,8 +17,8 @@ from riskframe.operators.boosting import fill_sentinels
 from riskframe.plans import cleaning, derive
 from riskframe.plans.columns import pruned_columns
 from riskframe.plans.splits import stratified_assign
-from riskframe.session import scratch_path
-from riskframe.sources.tables import KEY, LABEL, TIME, load_both_transactions, load_identity, load_transactions
+from riskframe.session import staged
+from riskframe.sources.tables import KEY, LABEL, TIME, load_both_transactions, load_identity, load_transactions, read_table
 
 _BUILT: dict = {}
 
@@ -28,13 +28,24 @@ NON_FEATURES = {KEY, LABEL, "split", "fold", "__w"}
 
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write a table under the checkpoint folder and read it back (cuts the lineage)."""
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return staged(df, name)
+
+
+def tables_version(spark: SparkSession, folder: str) -> tuple:
+    """What identifies the exports of a folder as they are now: session, files and their times.
+
+    Built tables and fitted models are reused only while this stays the same.
+    """
+    files = []
+    for name in ("txn_train", "txn_test", "ident_train", "ident_test"):
+        meta = read_table(spark, folder, name).select("_metadata.file_path", "_metadata.file_size",
+                                                      "_metadata.file_modification_time")
+        files += [tuple(r) for r in meta.distinct().collect()]
+    return spark.sparkContext.applicationId, folder, tuple(sorted(files))
 
 
 def _memo(spark, folder, name, build):
-    key = (id(spark), folder, name)
+    key = (tables_version(spark, folder), name)
     if key not in _BUILT:
         _BUILT[key] = build()
     return _BUILT[key]
@@ -98,9 +109,10 @@ def transaction_feature_table(spark: SparkSession, folder: str) -> DataFrame:
         for which in ("train", "test"):
             raw = load_transactions(spark, folder, which)
             raw = raw.withColumn("day_fraction", rules.fractional_part(F.col(TIME) / 86400.0))
-            parts.append(cleaning.clean_transactions(raw, drop))
-        train, test = parts
-        train = chronological_assign(train.withColumn("__dt", F.col(TIME)), time="__dt").drop("__dt")
+            # cleaning turns the time into a day number; the split needs the seconds
+            parts.append(cleaning.clean_transactions(raw.withColumn("__dt", F.col(TIME)), drop))
+        train, test = parts[0], parts[1].drop("__dt")
+        train = chronological_assign(train, time="__dt").drop("__dt")
         test = test.withColumn(LABEL, F.lit(None).cast("int")).withColumn("split", F.lit("test"))
         both = train.unionByName(test)
         both = fill_sentinels(both, feature_columns(both))

@@ -7,6 +7,8 @@ MLlib ``GBTClassifier`` over them.  Tree counts default to laptop sizes
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +38,7 @@ def auc_of(df: DataFrame, score: str = "score", label: str = LABEL) -> float | N
 
 
 def _fit_split(spark, folder, table: DataFrame, params: TreeParams, train_filter, key: str):
-    memo = (id(spark), folder, key)
+    memo = (feats.tables_version(spark, folder), key)
     if memo not in _FITTED:
         train = table.filter(train_filter)
         _FITTED[memo] = boosting.fit(train, feats.feature_columns(table), LABEL, class_weight_of(table), params)
@@ -100,8 +102,7 @@ def stopping_round(aucs: list[float], patience: int) -> tuple[int, int, bool]:
 def early_stopping(spark: SparkSession, folder: str, patience: int = 100, max_rounds: int = 40,
                    params: TreeParams | None = None) -> DataFrame:
     """Boost up to ``max_rounds``; report when validation AUC stalled and the best round."""
-    params = params or TreeParams(trees=max_rounds)
-    params.trees = max_rounds
+    params = replace(params or TreeParams(), trees=max_rounds)
     t = feats.onehot_feature_table(spark, folder)
     model = _fit_split(spark, folder, t, params, F.col("split") == "train", f"onehot-train-{params}")
     aucs = auc_by_round(model, t.filter(F.col("split") == "valid"))
@@ -115,7 +116,7 @@ def fold_models(spark: SparkSession, folder: str, k: int = 10, params: TreeParam
                 early_stop: int | None = None):
     """Fit one model per fold on the other folds' rows; returns (table with folds, [(model, rounds)])."""
     params = params or TreeParams(trees=20)
-    memo = (id(spark), folder, f"folds-{k}-{params}-{early_stop}")
+    memo = (feats.tables_version(spark, folder), f"folds-{k}-{params}-{early_stop}")
     if memo in _FITTED:
         return _FITTED[memo]
     t = feats.engineered_feature_table(spark, folder)
@@ -307,13 +308,15 @@ def transaction_only_model(spark: SparkSession, folder: str) -> DataFrame:
     spark.createDataFrame([(float(auc),)], "holdout_auc double").write.parquet(f"{base}/holdout_auc")
     scored = boosting.score(model, t.filter(F.col("split") == "test")).select(KEY, F.col("score").alias("isFraud"))
     write_prediction_file(scored, f"{base}/submission")
-    _FITTED[(id(spark), folder, "transaction_model_path")] = f"{base}/model"
+    dropped = [(c,) for c in feats.drop_list(spark, folder)]
+    spark.createDataFrame(dropped, "column string").write.parquet(f"{base}/dropped_columns")
+    _FITTED[(feats.tables_version(spark, folder), "transaction_model_path")] = base
     return spark.read.option("header", True).schema(f"{KEY} long, isFraud double").csv(f"{base}/submission")
 
 
 def saved_transaction_model(spark: SparkSession, folder: str) -> str:
-    """Path of a saved transactions-only model for this folder (fitted and saved when missing)."""
-    key = (id(spark), folder, "transaction_model_path")
+    """Folder of a saved transactions-only model and its dropped columns (fitted and saved when missing)."""
+    key = (feats.tables_version(spark, folder), "transaction_model_path")
     if key not in _FITTED:
         transaction_only_model(spark, folder)
     return _FITTED[key]

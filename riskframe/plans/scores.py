@@ -8,7 +8,7 @@ aligned row.  Metrics join labels once and aggregate per member.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import metrics
@@ -342,3 +342,46 @@ SELECT r.member, MAX(n) AS n, COUNT(DISTINCT score) AS n_distinct,
   MAX(score) AS max_score, AVG(score) AS mean_score
 FROM r JOIN c USING (member) GROUP BY r.member
 """
+
+
+def review_cutoffs(spark: SparkSession, folder: str, member: str = "oof_kfold_leafwise.csv") -> DataFrame:
+    """For each score cut-off, the transactions to review and the fraud that they catch, by count and amount.
+
+    Each transaction is counted once, at the highest cut-off that its score is
+    above; totals over the 101 counts then give every row.  A transaction without
+    a score is never flagged but belongs to the totals.
+    """
+    labelled = load_transactions(spark, folder, "train").select(KEY, LABEL, "TransactionAmt")
+    scores = load_member_scores(spark, folder).where(F.col("member") == member).select(KEY, F.col("isFraud").alias("score"))
+    passed = F.size(F.filter(F.array(*[F.lit(c / 100) for c in range(100)]), lambda cut: cut < F.col("score")))
+    fraud, amount = F.col(LABEL) == 1, F.coalesce("TransactionAmt", F.lit(0.0))
+    counts = (labelled.join(scores, KEY, "left").groupBy(F.when(F.col("score").isNull(), 0).otherwise(passed).alias("passed"))
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if(fraud).alias("f"), F.sum(amount).alias("a"),
+                   F.sum(F.when(fraud, amount).otherwise(0.0)).alias("fa")))
+    over = F.col("passed") > F.col("cutoff_pct")
+    cutoffs = spark.range(100).select(F.col("id").cast("int").alias("cutoff_pct"), F.explode(F.sequence(F.lit(0), F.lit(100))).alias("passed"))
+
+    def flagged(c: str, zero) -> Column:
+        return F.coalesce(F.sum(F.when(over, F.col(c))), F.lit(zero))
+
+    return cutoffs.join(counts, "passed", "left").groupBy("cutoff_pct").agg(
+        flagged("n", 0).alias("flagged"), flagged("f", 0).alias("frauds"), F.sum("f").alias("all_frauds"),
+        flagged("a", 0.0).alias("flagged_amount"), flagged("fa", 0.0).alias("fraud_amount"), F.sum("fa").alias("all_amount")).select(
+        "cutoff_pct", "flagged", "frauds", F.try_divide("frauds", "flagged").alias("precision"),
+        F.try_divide("frauds", "all_frauds").alias("recall"), "flagged_amount", "fraud_amount",
+        F.try_divide("fraud_amount", "all_amount").alias("amount_recall"))
+
+
+REVIEW_CUTOFFS_SQL = """
+WITH t AS (SELECT DISTINCT TransactionID, isFraud, coalesce(TransactionAmt, 0) AS amt FROM txn_train),
+s AS (SELECT DISTINCT TransactionID, isFraud AS score FROM member_scores WHERE member = 'oof_kfold_leafwise.csv'),
+x AS (SELECT t.*, score FROM t LEFT JOIN s USING (TransactionID)),
+c AS (SELECT range AS c FROM range(100))
+SELECT CAST(c AS INT) AS cutoff_pct, count(*) FILTER (score > c / 100) AS flagged,
+  count(*) FILTER (score > c / 100 AND isFraud = 1) AS frauds,
+  frauds / nullif(flagged, 0) AS precision, frauds / nullif(count(*) FILTER (isFraud = 1), 0) AS recall,
+  coalesce(sum(amt) FILTER (score > c / 100), 0) AS flagged_amount,
+  coalesce(sum(amt) FILTER (score > c / 100 AND isFraud = 1), 0) AS fraud_amount,
+  fraud_amount / nullif(sum(amt) FILTER (isFraud = 1), 0) AS amount_recall
+FROM c, x GROUP BY c
+"""

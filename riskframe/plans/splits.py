@@ -8,7 +8,7 @@ split.  Exact class shares follow from ranking within each class.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.ranks import global_row_number, seeded_hash
@@ -17,14 +17,25 @@ from riskframe.sources.tables import KEY, LABEL, TIME, load_transactions
 SEED = 42
 
 
+def _before(order: Column, key: Column, cut) -> Column:
+    """Whether a row comes before the cut (order value, key)."""
+    return (order < F.lit(cut[0])) | ((order == F.lit(cut[0])) & (key < F.lit(cut[1])))
+
+
 def stratified_assign(df: DataFrame, label: str = LABEL, valid_share: float = 0.25, seed: int = SEED) -> DataFrame:
-    """Add ``split``: within each class the rows with the lowest hashes, round(share * n), are 'valid'."""
-    h = df.withColumn("__h", seeded_hash(KEY, seed))
-    ranked = global_row_number(h, "__h", tiebreak=[KEY], partition=[label], name="__r")
-    sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("__n"))
-    out = ranked.join(F.broadcast(sizes), label)
-    cut = F.floor(F.col("__n") * valid_share + 0.5)
-    return out.withColumn("split", F.when(F.col("__r") < cut, "valid").otherwise("train")).drop("__h", "__r", "__n")
+    """Add ``split``: within each class the rows with the lowest hashes, round(share * n), are 'valid'.
+
+    Only keys and labels are ranked, to find the hash at which each class is cut;
+    the rows themselves are compared with it where they are.
+    """
+    narrow = df.select(KEY, label).withColumn("__h", seeded_hash(KEY, seed))
+    sizes = narrow.groupBy(label).agg(F.floor(F.count(F.lit(1)) * valid_share + 0.5).alias("__cut"))
+    ranked = global_row_number(narrow, "__h", tiebreak=[KEY], partition=[label], name="__r")
+    cuts = ranked.join(sizes, label).where("__r = __cut").select(label, "__h", KEY).collect()
+    valid = F.lit(False)
+    for row in cuts:
+        valid = valid | ((F.col(label) == row[0]) & _before(seeded_hash(KEY, seed), F.col(KEY), (row[1], row[2])))
+    return df.withColumn("split", F.when(valid, "valid").otherwise("train"))
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,9 +47,10 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
 def chronological_assign(df: DataFrame, time: str = TIME, train_share_num: int = 3, train_share_den: int = 4) -> DataFrame:
     """Add ``split``: the first floor(3n / 4) rows by (time, key) are 'train', the rest 'valid'."""
     n = df.count()
-    cut = (train_share_num * n) // train_share_den
-    ranked = global_row_number(df, time, tiebreak=[KEY], name="__r")
-    return ranked.withColumn("split", F.when(F.col("__r") < cut, "train").otherwise("valid")).drop("__r")
+    ranked = global_row_number(df.select(time, KEY), time, tiebreak=[KEY], name="__r")
+    cut = ranked.where(F.col("__r") == (train_share_num * n) // train_share_den).select(time, KEY).first()
+    early = _before(F.col(time), F.col(KEY), cut) if cut else F.lit(True)
+    return df.withColumn("split", F.when(early, "train").otherwise("valid"))
 
 
 def chronological_split(spark: SparkSession, folder: str) -> DataFrame:

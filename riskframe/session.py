@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -37,6 +37,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write a table once under the shared checkpoint folder and read it back.
+
+    Later jobs start from files that every executor can read, and the planner
+    knows their size when it chooses a join.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_session(app: str = "riskframe", cores: str = "*", partitions: int = 8) -> SparkSession:
     """A local session for development and tests (UI off, AQE on)."""
     return (

@@ -12,14 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.session import staged
+
 KEY = "TransactionID"
 LABEL = "isFraud"
 TIME = "TransactionDT"
 
-# Above this many duplicated keys the key set is not broadcast and the
-# de-duplication falls back to a shuffle of whole rows.
-MAX_BROADCAST_DUP_KEYS = 2_000_000
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one export by name from a folder of Parquet tables."""
@@ -30,22 +28,15 @@ def distinct_by_key(df: DataFrame, key: str = KEY) -> DataFrame:
     """Keep one row per key, for tables whose rows equal in key are exact copies.
 
     First a key-only aggregate finds the keys delivered more than once (only
-    the 8-byte key is shuffled, with map-side partial counts).  When that set
-    is small enough it is broadcast: rows of unique keys pass through a
-    map-side anti join untouched, and only the few copied rows are shuffled to
-    be collapsed.  A large key set falls back to ``dropDuplicates``.
+    the 8-byte key is shuffled, with map-side partial counts).  They are written
+    once, so the planner knows their bytes: where they are few, rows of unique
+    keys pass through a map-side join untouched and only copied rows are
+    shuffled.  Rows without a key are not copies of each other and all stay.
     """
-    # the repeated keys are few; caching them lets every plan built on this
-    # table reuse one key pass instead of repeating it
-    dup_keys = df.groupBy(key).count().filter(F.col("count") > 1).select(key).cache()
-    n_dup = dup_keys.count()
-    if n_dup == 0:
-        return df
-    if n_dup > MAX_BROADCAST_DUP_KEYS:
-        return df.dropDuplicates([key])
-    dup_keys = F.broadcast(dup_keys)
-    unique_rows = df.join(dup_keys, key, "left_anti")
-    copied_rows = df.join(dup_keys, key, "left_semi").dropDuplicates([key])
+    repeated = staged(df.groupBy(key).count().where(F.col(key).isNotNull() & (F.col("count") > 1)).select(key),
+                      "repeated-keys")
+    unique_rows = df.join(repeated, key, "left_anti")
+    copied_rows = df.join(repeated, key, "left_semi").dropDuplicates([key])
     return unique_rows.unionByName(copied_rows)
 
 

@@ -77,6 +77,19 @@ def test_streaming_scores_equal_batch_scores(spark, sf01):
     assert np.allclose([streamed[k] for k in batch], [batch[k] for k in batch], rtol=0, atol=1e-12)
 
 
+def test_stream_resumes_without_loss_or_repeats(spark, sf01, tmp_path):
+    from riskframe.streaming.incremental import score_arrivals
+    saved = models.saved_transaction_model(spark, sf01)
+    rows = spark.read.parquet(f"{sf01}/txn_test.parquet")
+    source, sink, checkpoint = (f"file://{tmp_path}/{name}" for name in ("arriving", "scores", "checkpoint"))
+    rows.where("TransactionID % 3 = 0").repartition(2).write.parquet(source)
+    first = score_arrivals(spark, source, saved, sink, checkpoint).count()
+    rows.where("TransactionID % 3 < 2").repartition(3).write.mode("append").parquet(source)
+    both = score_arrivals(spark, source, saved, sink, checkpoint, files_per_trigger=2)
+    ids = rows.where("TransactionID % 3 < 2").select(KEY).distinct()
+    assert 0 < first < both.count() == both.select(KEY).distinct().count() == ids.count()
+
+
 def _pairwise_auc(scores, labels):
     s = np.asarray(scores, dtype=float)
     y = np.asarray(labels)

@@ -45,6 +45,7 @@ CASES = {
     "roc_auc": (scores.roc_auc, scores.ROC_AUC_SQL),
     "log_loss": (scores.log_loss, scores.LOG_LOSS_SQL),
     "error_rate": (scores.error_rate, scores.ERROR_RATE_SQL),
+    "review_cutoffs": (scores.review_cutoffs, scores.REVIEW_CUTOFFS_SQL),
     "member_score_profile": (scores.member_score_profile, scores.MEMBER_SCORE_PROFILE_SQL),
 }
 
