@@ -44,7 +44,7 @@ MAX_TRAINING_DOCUMENTS = 20_000
 #: Entries of a lexicon, at most.
 MAX_TERMS = 5_000
 #: Harmless terms that may be expected in a lexicon by chance.
-MAX_FALSE_TERMS = 0.05
+MAX_FALSE_TERMS = 0.5
 MIN_PREFIX, MAX_PREFIX = 3, 8
 #: Words around a match that tell quotation from abuse, and words of the window whose matches are summed.
 CONTEXT_WORDS, WINDOW_WORDS = 6, 50
@@ -74,17 +74,18 @@ def _tail(n: int, least: int, share: float) -> float:
     return sum(exp(w + k * log(share) + (n - k) * log1p(-share)) for k, w in enumerate(ways, least))
 
 
-def _needed(texts: list, counts: np.ndarray) -> np.ndarray:
-    """Which terms are frequent, or say something of texts that fewer than two better terms explain.
+def _needed(texts: dict[str, list[int]]) -> set[str]:
+    """Terms that are frequent, or say something of texts that fewer than two better terms explain.
 
     The rest are mostly rare words of documents that were copied with changes.
     """
     explained: Counter[int] = Counter()
-    keep = np.zeros(len(counts), bool)
-    for k in np.argsort(-counts, kind="stable"):
-        keep[k] = counts[k] >= 0.2 * counts.max() or sum(explained[t] < 2 for t in texts[k]) >= 3
-        if keep[k]:
-            explained.update(texts[k])
+    keep = set()
+    most = max(map(len, texts.values()), default=0)
+    for term in sorted(texts, key=lambda t: (-len(texts[t]), t)):
+        if len(texts[term]) >= 0.2 * most or sum(explained[t] < 2 for t in texts[term]) >= 3:
+            keep.add(term)
+            explained.update(texts[term])
     return keep
 
 
@@ -102,11 +103,11 @@ def learn_terms(training: DataFrame, most: int = MAX_TERMS) -> dict[str, float]:
     def seen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for text, toxic in zip(batch["text"], batch["toxic"]):
+            for text in batch["text"]:
                 words = WORD.findall((text or "").lower())
                 if words:
-                    rows.append((_sketch(words), int(toxic), list(_terms(set(words)) if toxic else ())))
-            yield pd.DataFrame(rows, columns=["sketch", "toxic", "terms"])
+                    rows.append((_sketch(words), list(_terms(set(words)))))
+            yield pd.DataFrame(rows, columns=["sketch", "terms"])
 
     def clean_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter[str] = Counter()
@@ -116,12 +117,11 @@ def learn_terms(training: DataFrame, most: int = MAX_TERMS) -> dict[str, float]:
         yield pd.DataFrame({"term": pd.Series(list(counts), dtype=object), "clean": list(counts.values())})
 
     spark = training.sparkSession
-    toxic = (training.where("toxic = 1").mapInPandas(seen, "sketch long, toxic int, terms array<string>")
-             .select("sketch", F.explode("terms").alias("term")))
+    held = staged(training.where("toxic = 1").mapInPandas(seen, "sketch long, terms array<string>")
+                  .select("sketch", F.explode("terms").alias("term")).distinct(), "toxic-terms")
     n_toxic, n_clean = (training.where(f"toxic = {k}").count() for k in (1, 0))
-    common = (toxic.groupBy("term").agg(F.collect_set("sketch").alias("texts"))
-              .withColumn("toxic", F.size("texts")).where("toxic >= 3")
-              .orderBy(F.desc("toxic"), "term").limit(40 * most).toPandas())
+    common = (held.groupBy("term").agg(F.count(F.lit(1)).alias("toxic")).where("toxic >= 3")
+              .orderBy(F.desc("toxic"), "term").limit(20 * most).toPandas())
     wanted = spark.sparkContext.broadcast(frozenset(common["term"]))
     clean = (training.where("toxic = 0").mapInPandas(clean_counts, "term string, clean long")
              .groupBy("term").agg(F.sum("clean").alias("clean")).toPandas())
@@ -129,7 +129,7 @@ def learn_terms(training: DataFrame, most: int = MAX_TERMS) -> dict[str, float]:
     share = n_toxic / max(n_toxic + n_clean, 1)
     chance = np.array([_tail(int(t + c), int(t), share) for t, c in zip(both["toxic"], both["clean"])])
     both["weight"] = np.log((both["toxic"] / max(n_toxic, 1)) / ((both["clean"] + 0.5) / (n_clean + 1)))
-    both = both[(chance * len(both) < MAX_FALSE_TERMS) & (both["toxic"] >= 8 * both["clean"])]
+    both = both[(chance * len(both) < MAX_FALSE_TERMS) & (both["toxic"] >= 4 * both["clean"])]
     # a beginning is a term of its own only where several words share it; else the longer one is
     longer: Counter[str] = Counter()
     for term, n in zip(common["term"], common["toxic"]):
@@ -140,10 +140,12 @@ def learn_terms(training: DataFrame, most: int = MAX_TERMS) -> dict[str, float]:
         covered = any(term[:k] + "*" in terms for k in range(MIN_PREFIX, len(term.rstrip("*"))))
         if not covered and (not term.endswith("*") or n > 1.25 * longer[term]):
             terms[term] = float(weight)
-    both = both[both["term"].isin(list(terms))]
-    both = both[_needed(both["texts"].tolist(), both["toxic"].to_numpy())] if len(both) else both
-    best = sorted(both["term"], key=lambda t: (-terms[t], t))[:most]
-    return {t: terms[t] for t in best}
+    best = sorted(terms, key=lambda t: (-terms[t], t))[:most]
+    texts: dict[str, list[int]] = {t: [] for t in best}
+    for row in held.where(F.col("term").isin(best)).toLocalIterator() if best else ():
+        texts[row["term"]].append(row["sketch"])
+    needed = _needed(texts)
+    return {t: terms[t] for t in best if t in needed}
 
 
 @dataclass
