@@ -66,14 +66,17 @@ def build_pipeline(df: DataFrame, features: list[str], label: str, weight: str |
                                     dropLast=True, handleInvalid="keep"))
         assembled = [f"{c}__oh" for c in text] + nums
     stages.append(VectorAssembler(inputCols=assembled, outputCol="features", handleInvalid="keep"))
+    stages.append(tree_classifier(label, weight, params))
+    return Pipeline(stages=stages)
+
+
+def tree_classifier(label: str, weight: str | None, params: TreeParams) -> GBTClassifier:
+    """Untrained boosted trees over the assembled features."""
     gbt = GBTClassifier(featuresCol="features", labelCol=label, maxIter=params.trees, maxDepth=params.depth,
                         stepSize=params.rate, subsamplingRate=params.row_fraction,
                         featureSubsetStrategy=params.column_fraction, maxBins=params.max_bins,
                         minInstancesPerNode=params.min_instances, seed=params.seed, **params.extra)
-    if weight:
-        gbt.setWeightCol(weight)
-    stages.append(gbt)
-    return Pipeline(stages=stages)
+    return gbt.setWeightCol(weight) if weight else gbt
 
 
 def with_class_weight(df: DataFrame, label: str, pos_weight: float, name: str = "__w") -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 from dataclasses import replace
 
 import numpy as np
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from riskframe.operators.boosting import TreeParams
 from riskframe.plans import features as feats
 from riskframe.plans.scores import write_prediction_file
 from riskframe.plans.splits import kfold_assign_frame
-from riskframe.session import scratch_path
+from riskframe.session import scratch_path, staged
 from riskframe.sources.tables import KEY, LABEL, load_member_scores
 
 _FITTED: dict = {}
@@ -338,13 +339,14 @@ def model_persist(spark: SparkSession, folder: str) -> DataFrame:
     return a.join(spark.read.parquet(scored_path), KEY)
 
 
-def hyperparameter_search(spark: SparkSession, folder: str, n_trials: int = 2, seed: int = 7,
+def hyperparameter_search(spark: SparkSession, folder: str, n_trials: int = 1, seed: int = 7,
                           tree_range: tuple[int, int] = (500, 1000), parallelism: int = 4) -> DataFrame:
     """Seeded random search over trees, even depth, rate and row fraction, scored by validation AUC.
 
     Draws come from one seeded generator, so the same seed gives the same
-    trials.  Trials are independent fits, submitted from a few driver threads
-    at once so that their Spark jobs share the cluster.
+    trials.  Text columns are indexed and all features assembled once, for all
+    trials.  Trials are independent fits, submitted from a few driver threads at
+    once so that their Spark jobs share the cluster.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -359,12 +361,19 @@ def hyperparameter_search(spark: SparkSession, folder: str, n_trials: int = 2, s
     t = feats.onehot_feature_table(spark, folder)
     weight = class_weight_of(t)
     cols = feats.feature_columns(t)
-    train, valid = t.filter(F.col("split") == "train"), t.filter(F.col("split") == "valid")
+    labelled = boosting.with_class_weight(t.filter(F.col(LABEL).isNotNull()), LABEL, weight)
+    train = labelled.filter(F.col("split") == "train")
+    prepare = boosting.build_pipeline(train, cols, LABEL, "__w", TreeParams())
+    prepare = Pipeline(stages=prepare.getStages()[:-1]).fit(train)
+    vectors = staged(prepare.transform(labelled).select("split", "__w", F.col(LABEL).cast("double").alias(LABEL), "features"),
+                     "search_vectors")
+    train, valid = (vectors.filter(F.col("split") == s) for s in ("train", "valid"))
 
     def run(draw):
         trial, trees, depth, rate, frac = draw
-        m = boosting.fit(train, cols, LABEL, weight, TreeParams(trees=trees, depth=depth, rate=rate, row_fraction=frac))
-        auc = auc_of(boosting.score(m, valid))
+        params = TreeParams(trees=trees, depth=depth, rate=rate, row_fraction=frac)
+        model = boosting.tree_classifier(LABEL, "__w", params).fit(train)
+        auc = auc_of(model.transform(valid).select(LABEL, vector_to_array("probability")[1].alias("score")))
         return draw + (float(auc) if auc is not None else None,)
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, n_trials))) as pool:

@@ -90,6 +90,16 @@ def test_stream_resumes_without_loss_or_repeats(spark, sf01, tmp_path):
     assert 0 < first < both.count() == both.select(KEY).distinct().count() == ids.count()
 
 
+def test_search_draws_from_its_space_and_repeats(spark, data_dir):
+    runs = [models.hyperparameter_search(spark, f"{data_dir}/sf0.001", n_trials=2, seed=3, tree_range=(2, 4)).collect()
+            for _ in range(2)]
+    assert [r[:5] for r in runs[0]] == [r[:5] for r in runs[1]]
+    for r in runs[0]:
+        assert 2 <= r.trees <= 4 and r.depth in range(4, 17, 2) and 0.01 <= r.rate <= 0.2 and 0 < r.row_fraction <= 1
+    assert [r.best for r in runs[0]].count(True) == 1
+    assert next(r for r in runs[0] if r.best).auc == max(r.auc for r in runs[0])
+
+
 def _pairwise_auc(scores, labels):
     s = np.asarray(scores, dtype=float)
     y = np.asarray(labels)
