@@ -1,24 +1,13 @@
-"""Helpers shared by the corpus operators."""
+"""Helpers shared by the corpus operators.
+
+Totals per key are staged before they are joined back to their rows: a join with
+a table on each side can be split where one key has very many rows.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from riskframe.session import scratch_path
-
-
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once under the shared checkpoint folder and read it back.
-
-    Later jobs then start from files that every executor can read, so a lost
-    executor costs a re-read and not the work that made the rows.  Totals per key
-    are staged before they are joined back to their rows: a join with a table on
-    each side can be split where one key has very many rows.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def without_ids(docs: DataFrame, rejected: DataFrame, id_col: str) -> DataFrame:
     """Rows of ``docs`` whose id is not in ``rejected``; rows without an id always stay."""

@@ -19,7 +19,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import staged, without_ids
+from riskframe.llm.common import without_ids
+from riskframe.session import staged
 from riskframe.sources.tables import read_table
 
 WINDOW = 13

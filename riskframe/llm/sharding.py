@@ -21,7 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import free_name, staged
+from riskframe.llm.common import free_name
+from riskframe.session import staged
 from riskframe.sources.tables import read_table
 
 LOW, HIGH = -(1 << 63), (1 << 63) - 1

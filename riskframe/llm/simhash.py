@@ -24,8 +24,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import staged, without_ids
+from riskframe.llm.common import without_ids
 from riskframe.llm.components import connected_components
+from riskframe.session import staged
 from riskframe.sources.tables import read_table
 
 SHINGLE_WORDS = 3
