@@ -102,12 +102,24 @@ def stopping_round(aucs: list[float], patience: int) -> tuple[int, int, bool]:
 
 def early_stopping(spark: SparkSession, folder: str, patience: int = 100, max_rounds: int = 40,
                    params: TreeParams | None = None) -> DataFrame:
-    """Boost up to ``max_rounds``; report when validation AUC stalled and the best round."""
-    params = replace(params or TreeParams(), trees=max_rounds)
+    """Boost until validation AUC has not improved for ``patience`` rounds, or up to ``max_rounds``.
+
+    Trees are fitted as far as the rule could first fire, ``patience`` rounds
+    after the best round so far, and further only while a later round was
+    better.  The same seed gives the same first trees, so no round is trained
+    beyond the one that ends the training.
+    """
     t = feats.onehot_feature_table(spark, folder)
-    model = _fit_split(spark, folder, t, params, F.col("split") == "train", f"onehot-train-{params}")
-    aucs = auc_by_round(model, t.filter(F.col("split") == "valid"))
-    rounds, best_i, stopped = stopping_round(aucs, patience)
+    valid = t.filter(F.col("split") == "valid")
+    goal = min(patience, max_rounds)
+    while True:
+        fitted = replace(params or TreeParams(), trees=goal)
+        model = _fit_split(spark, folder, t, fitted, F.col("split") == "train", f"onehot-train-{fitted}")
+        aucs = auc_by_round(model, valid)
+        rounds, best_i, stopped = stopping_round(aucs, patience)
+        if stopped or goal == max_rounds:
+            break
+        goal = min(max_rounds, best_i + patience)
     best_auc = float(aucs[best_i - 1]) if best_i else None
     return spark.createDataFrame([(int(rounds), int(best_i), best_auc, bool(stopped))],
                                  "rounds_trained int, best_iteration int, best_auc double, stopped boolean")

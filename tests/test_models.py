@@ -100,6 +100,14 @@ def test_search_draws_from_its_space_and_repeats(spark, data_dir):
     assert next(r for r in runs[0] if r.best).auc == max(r.auc for r in runs[0])
 
 
+def test_training_ends_when_auc_stalls(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    row = models.early_stopping(spark, folder, patience=2, max_rounds=30).first()
+    assert row.stopped and row.rounds_trained == row.best_iteration + 2 < 30
+    longer = models.early_stopping(spark, folder, patience=40, max_rounds=row.rounds_trained).first()
+    assert not longer.stopped and (longer.best_iteration, longer.best_auc) == (row.best_iteration, row.best_auc)
+
+
 def _pairwise_auc(scores, labels):
     s = np.asarray(scores, dtype=float)
     y = np.asarray(labels)
