@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from riskframe.plans import cleaning, columns, derive, profile, scores, splits
+from riskframe.plans import cleaning, columns, derive, drift, history, profile, scores, splits
 from tests.oracle import assert_same, compare
 
 CASES = {
@@ -33,6 +33,8 @@ CASES = {
     "log_histogram": (columns.log_histogram, columns.LOG_HISTOGRAM_SQL),
     "density_grid": (columns.density_grid, columns.DENSITY_GRID_SQL),
     "chronological_split": (splits.chronological_split, splits.CHRONOLOGICAL_SPLIT_SQL),
+    "card_history": (history.card_history, history.CARD_HISTORY_SQL),
+    "feature_drift": (drift.feature_drift, drift.FEATURE_DRIFT_SQL),
     "align_predictions": (scores.align_predictions, scores.ALIGN_PREDICTIONS_SQL),
     "blend_mean": (scores.blend_mean, scores.BLEND_MEAN_SQL),
     "blend_power": (scores.blend_power, scores.BLEND_POWER_SQL),
