@@ -129,7 +129,7 @@ def transaction_features_raw(df: DataFrame, drop: list[str]) -> DataFrame:
 
 ENGINEERED_DROPS = (["TransactionDT", "ts", "dist2", "D6", "D7", "D8", "D9", "D12", "D13", "D14",
                      "id_07", "id_08", "id_18", "id_21", "id_22", "id_23", "id_24", "id_25", "id_26", "id_27"]
-                    + [f"card{i}" for i in range(1, 7)] + derive.V_COLUMNS)
+                    + [f"card{i}" for i in range(1, 7)])
 ENGINEERED_FE = ["amt_bin", "P_emaildomain", "R_emaildomain", "DeviceType", "DeviceInfo", "card4", "card6"] + \
     [f"M{i}" for i in range(1, 10)]
 
@@ -139,17 +139,15 @@ def engineered_feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
     Order follows the feature recipe: identity bins and fills, calendar,
     amount fraction and bin, card modes, device text, null-group components,
-    mail providers, crosses (on the mode-filled cards), group ratios (on raw
-    values), frequency codes, drops, then label codes for remaining text.
+    mail providers, crosses and group ratios (on the mode-filled cards),
+    frequency codes, drops, then label codes for remaining text.  Two components
+    say little about a large null group, so the V columns that pruning keeps stay
+    beside them.
     """
     def build():
         t = load_both_transactions(spark, folder)
         ident = load_identity(spark, folder, "train").unionByName(load_identity(spark, folder, "test"))
         t = t.join(ident, KEY, "left")
-        ratio_inputs = t.select(KEY, "TransactionAmt", "D15", "card1", "card2", "card3", "card4", "addr1",
-                                "addr2", "id_02")
-        ratios = groups.ratios_to_groups(ratio_inputs, derive.RATIO_SPECS).select(
-            KEY, *[name for _, _, _, name in derive.RATIO_SPECS])
         t = t.withColumns({"id_13": rules.id13_bin("id_13"), "id_14": F.col("id_14") / 60.0,
                            "id_33": rules.screen_class("id_33"), "id_34": rules.strip_prefix("id_34"),
                            "id_31": rules.browser_family("id_31")})
@@ -164,10 +162,15 @@ def engineered_feature_table(spark: SparkSession, folder: str) -> DataFrame:
         t = groups.collapse_rare(t, "DeviceInfo", groups.rare_threshold(t.count()))
         # cut the lineage before the component pass (the plan is wide and long here)
         t = materialize(spark, t, "engineered_stage1")
+        ratio_inputs = t.select(KEY, "TransactionAmt", "D15", "card1", "card2", "card3", "card4", "addr1",
+                                "addr2", "id_02")
+        ratios = groups.ratios_to_groups(ratio_inputs, derive.RATIO_SPECS).select(
+            KEY, *[name for _, _, _, name in derive.RATIO_SPECS])
         pcs, grps = derive.null_group_components(t.select(KEY, *derive.V_COLUMNS), derive.V_COLUMNS)
         wide = pcs.groupBy(KEY).pivot("grp", [g["grp"] for g in grps]).agg(F.first("pc1").alias("pc1"),
                                                                           F.first("pc2").alias("pc2"))
-        t = t.drop(*derive.V_COLUMNS).join(wide, KEY, "left")
+        redundant = set(drop_list(spark, folder))
+        t = t.drop(*[c for c in derive.V_COLUMNS if c in redundant]).join(wide, KEY, "left")
         t = t.withColumns({"P_emaildomain": rules.email_provider("P_emaildomain", True),
                            "R_emaildomain": rules.email_provider("R_emaildomain", False)})
         t = t.withColumns(derive.cross_columns(t))

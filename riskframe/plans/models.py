@@ -7,6 +7,7 @@ MLlib ``GBTClassifier`` over them.  Tree counts default to laptop sizes
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import numpy as np
@@ -25,6 +26,16 @@ from riskframe.sources.tables import KEY, LABEL, load_member_scores
 
 _FITTED: dict = {}
 
+#: Fold models vote together, so each learns from half the rows and few columns per split.
+FOLD_TREES = TreeParams(trees=30, row_fraction=0.5, column_fraction="0.1")
+#: Fits that are submitted at once; their Spark jobs share the cluster.
+FITS_AT_ONCE = 4
+
+
+def _at_once(work, items) -> list:
+    with ThreadPoolExecutor(max_workers=FITS_AT_ONCE) as pool:
+        return list(pool.map(work, items))
+
 
 def class_weight_of(df: DataFrame) -> float:
     """Negatives / positives among labelled rows."""
@@ -65,6 +76,7 @@ def auc_by_round(model: PipelineModel, df: DataFrame) -> list[float | None]:
     """Validation AUC after each round, in round order (what early stopping watches)."""
     long = _staged_long(model, df.withColumn("__s", F.lit(0)), "__s")
     rows = metrics.auc_by(long, ["iteration"], "p", "label").collect()
+    long.unpersist()
     by_round = {r["iteration"]: r["auc"] for r in rows}
     return [by_round.get(i) for i in range(1, len(boosting.trees_of(model).trees) + 1)]
 
@@ -128,16 +140,16 @@ def early_stopping(spark: SparkSession, folder: str, patience: int = 100, max_ro
 def fold_models(spark: SparkSession, folder: str, k: int = 10, params: TreeParams | None = None,
                 early_stop: int | None = None):
     """Fit one model per fold on the other folds' rows; returns (table with folds, [(model, rounds)])."""
-    params = params or TreeParams(trees=20)
+    params = params or FOLD_TREES
     memo = (feats.tables_version(spark, folder), f"folds-{k}-{params}-{early_stop}")
     if memo in _FITTED:
         return _FITTED[memo]
     t = feats.engineered_feature_table(spark, folder)
     labelled = kfold_assign_frame(t.filter(F.col(LABEL).isNotNull()).select(KEY), k)
-    t = t.join(labelled, KEY, "left").cache()
+    t = staged(t.join(labelled, KEY, "left"), "fold-features")
     cols = feats.feature_columns(t)
-    models = []
-    for i in range(1, k + 1):
+
+    def fit_fold(i: int):
         # the ten-fold preset is unweighted, unlike the holdout presets
         model = boosting.fit(t.filter(F.col("fold").isNotNull() & (F.col("fold") != i)), cols, LABEL, None, params)
         rounds = len(boosting.trees_of(model).trees)
@@ -145,8 +157,9 @@ def fold_models(spark: SparkSession, folder: str, k: int = 10, params: TreeParam
             aucs = auc_by_round(model, t.filter(F.col("fold") == i))
             # a held-out fold with one class has no AUC; it then keeps every round
             rounds = stopping_round(aucs, early_stop)[1] or rounds
-        models.append((model, rounds))
-    _FITTED[memo] = (t, models)
+        return model, rounds
+
+    _FITTED[memo] = (t, _at_once(fit_fold, range(1, k + 1)))
     return _FITTED[memo]
 
 
@@ -223,7 +236,7 @@ def feature_importance(spark: SparkSession, folder: str, k: int = 10) -> DataFra
     return importance_rows(spark, t, models)
 
 
-def kfold_oof_submission(spark: SparkSession, folder: str, k: int = 10, patience: int = 5) -> DataFrame:
+def kfold_oof_submission(spark: SparkSession, folder: str, k: int = 10, patience: int = 15) -> DataFrame:
     """Ten-fold trees with early stopping: out-of-fold scores, fold-averaged test scores, a submission."""
     t, models = fold_models(spark, folder, k, early_stop=patience)
     oof = out_of_fold_frame(t, models).cache()
@@ -239,7 +252,7 @@ def kfold_oof_submission(spark: SparkSession, folder: str, k: int = 10, patience
                     F.col("isFraud").alias("score")))
 
 
-def fold_auc_table(spark: SparkSession, folder: str, k: int = 10, patience: int = 5) -> DataFrame:
+def fold_auc_table(spark: SparkSession, folder: str, k: int = 10, patience: int = 15) -> DataFrame:
     """The ten-fold run's AUC as a table: one row per fold and one pooled row (``fold`` null).
 
     Each fold row carries its held-out rows, positives, exact AUC and the boosting rounds its
