@@ -1,11 +1,14 @@
 """Removal of shared passages by pairwise line alignment.
 
 Every line that several documents hold links each holder to the first one, so a
-line makes as many links as it has holders, however common it is.  The two
-documents of a link are aligned with patience diff: lines that are unique in
-both are put in their longest common order, and the gaps between them are
+line makes as many links as it has holders, however common it is.
+
+The two documents of a link are aligned with patience diff: lines that are unique
+in both are put in their longest common order, and the gaps between them are
 aligned in the same way.  Blocks of aligned lines are deleted from the later
-document, unless they are only a few words long.
+document, unless they are only a few words long.  Passages that are doubled or
+stand in another order have no place in an alignment; their runs are looked up:
+stretches of lines with just enough words to be deleted.
 
 The later document is the one with the larger id.  Blank lines link nothing.
 Null texts have no lines.  Rows equal in id and text are one document.  An empty
@@ -18,7 +21,9 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,16 +73,36 @@ def patience_pairs(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def least_runs(lines: Sequence[int], words: Sequence[int], least: int) -> list[tuple[int, int, int]]:
+    """Runs as (hash, first line, last line): from each line on, and up to each line, the shortest with enough words."""
+    lines, least = np.asarray(lines, dtype="int64"), max(least, 1)
+    total = np.r_[0, np.cumsum(words, dtype="int64")]
+    own = np.flatnonzero(np.diff(total))
+    last = np.searchsorted(total, total[own] + least) - 1
+    first = np.searchsorted(total, total[own + 1] - least, "right") - 1
+    spans = {*zip(own.tolist(), last.tolist()), *zip(first.tolist(), own.tolist())}
+    return [(xxhash.xxh64_intdigest(lines[i:k + 1].tobytes()) >> 1, i, k)
+            for i, k in spans if i >= 0 and k < len(lines)]
+
+
 def shared_blocks(later: Sequence[int], earlier: Sequence[int], words: Sequence[int], least: int) -> list[int]:
-    """Lines of the later document in aligned blocks of at least ``least`` words."""
-    deleted, block = [], []
+    """Lines of the later document in blocks of at least ``least`` words that the earlier one holds too."""
+    deleted, block = set(), []
     for i, j in [*patience_pairs(later, earlier), (-1, -1)]:
         if block and (i, j) != (block[-1][0] + 1, block[-1][1] + 1):
             if sum(words[k] for k, _ in block) >= least:
-                deleted += [k for k, _ in block]
+                deleted.update(k for k, _ in block)
             block = []
         block.append((i, j))
-    return deleted
+    held = set(earlier)
+    if any(words[k] and line in held for k, line in enumerate(later) if k not in deleted):
+        # a run with a line that only the earlier document has is in no block, whatever its words
+        count = dict(zip(later, words))
+        runs = {run for run, _, _ in least_runs(earlier, [count.get(line, least) for line in earlier], least)}
+        for run, first, last in least_runs(later, words, least):
+            if run in runs:
+                deleted.update(range(first, last + 1))
+    return sorted(deleted)
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

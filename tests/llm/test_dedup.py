@@ -98,6 +98,13 @@ def test_shared_passage_goes_from_the_later_document(spark):
     assert got[4].text is None and got[5].text == "" and got[6].n_deleted == 0
 
 
+def test_doubled_and_swapped_passages_go_too():
+    # every line has five words; 1 2 and 3 4 are passages
+    assert line_dedup.shared_blocks([1, 2, 8, 1, 2], [7, 1, 2], [5] * 5, 10) == [0, 1, 3, 4]
+    assert line_dedup.shared_blocks([1, 2, 8], [1, 2, 7, 1, 2, 6], [5] * 3, 10) == [0, 1]
+    assert line_dedup.shared_blocks([3, 4, 8, 1, 2], [1, 2, 7, 3, 4], [5] * 5, 10) == [0, 1, 3, 4]
+
+
 def test_shards_are_even_and_slots_gapless(spark, docs):
     many = spark.range(3000).select(F.col("id").alias("doc_id"), F.expr("repeat('x', cast(id % 50 as int))").alias("text"))
     rows = sharding.balanced_shards(many, shards=8, rows_per_task=100).toPandas()
