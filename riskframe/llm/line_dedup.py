@@ -1,16 +1,18 @@
 """Removal of shared passages by pairwise line alignment.
 
-Every line that several documents hold links each holder to the first one, so a
-line makes as many links as it has holders, however common it is.
+A run is a stretch of lines with just enough words to be deleted.  Every run that
+several documents hold links each holder to the first one, so a run makes as many
+links as it has holders, however common it is.  All lines of a longer passage lie
+in its runs, and so each of them has a partner to be aligned with.
 
 The two documents of a link are aligned with patience diff: lines that are unique
 in both are put in their longest common order, and the gaps between them are
 aligned in the same way.  Blocks of aligned lines are deleted from the later
 document, unless they are only a few words long.  Passages that are doubled or
-stand in another order have no place in an alignment; their runs are looked up:
-stretches of lines with just enough words to be deleted.
+stand in another order have no place in an alignment; their runs are looked up.
 
-The later document is the one with the larger id.  Blank lines link nothing.
+The later document is the one with the larger id.  Runs start and end with lines
+that are not blank.
 Null texts have no lines.  Rows equal in id and text are one document.  An empty
 table gives an empty result.
 """
@@ -114,12 +116,21 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.transform(split, lambda x: F.xxhash64(F.trim(x))).alias("lines"),
         F.transform(split, lambda x: F.when(F.trim(x) == "", 0).otherwise(F.size(F.split(F.trim(x), " +")))).alias("words"))
     lines = staged(lines, "document-lines")
-    held = lines.select("doc", F.explode(F.array_distinct("lines")).alias("line")).where(
-        F.col("line") != F.xxhash64(F.lit("")))
-    first = (held.groupBy("line").agg(F.min("doc").alias("earlier"), F.max("doc").alias("last"))
+
+    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch["runs"] = [list({run for run, _, _ in least_runs(a, w, min_words)})
+                             for a, w in zip(batch["lines"], batch["words"])]
+            yield batch[["doc_id", "text_hash", "runs"]]
+
+    id_type = docs.select(id_col).schema[0].dataType.simpleString()
+    held = staged(lines.select("doc.*", "lines", "words")
+                  .mapInPandas(runs, f"doc_id {id_type}, text_hash long, runs array<long>")
+                  .select(F.struct("doc_id", "text_hash").alias("doc"), F.explode("runs").alias("run")), "document-runs")
+    first = (held.groupBy("run").agg(F.min("doc").alias("earlier"), F.max("doc").alias("last"))
              .where(F.col("earlier") != F.col("last")).drop("last"))
     first = staged(first, "first-holders")
-    links = staged(held.join(first, "line").where(F.col("doc") != F.col("earlier"))
+    links = staged(held.join(first, "run").where(F.col("doc") != F.col("earlier"))
                    .select("doc", "earlier").distinct(), "document-links")
     one = lines.select("doc", "lines", "words").distinct()
     other = one.select(F.col("doc").alias("earlier"), F.col("lines").alias("earlier_lines"))
@@ -133,7 +144,6 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[found], "text_hash": batch["text_hash"].iloc[found],
                                 "lines": pd.Series([cut[k] for k in found], dtype=object, index=batch.index[found])})
 
-    id_type = docs.select(id_col).schema[0].dataType.simpleString()
     aligned = pairs.select("doc.*", "lines", "earlier_lines", "words").mapInPandas(
         align, f"doc_id {id_type}, text_hash long, lines array<int>")
     return aligned.groupBy("doc_id", "text_hash").agg(

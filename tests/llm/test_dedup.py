@@ -1,5 +1,6 @@
 import hashlib
 import itertools
+import random
 
 import numpy as np
 import pytest
@@ -105,6 +106,27 @@ def test_doubled_and_swapped_passages_go_too():
     assert line_dedup.shared_blocks([3, 4, 8, 1, 2], [1, 2, 7, 3, 4], [5] * 5, 10) == [0, 1, 3, 4]
 
 
+def test_every_long_block_of_an_earlier_document_goes(spark):
+    rng = random.Random(4)
+    lines = ["", "one", "two words", "now three words", "a line of six words here", "x " * 11]
+    size = {line: len(line.split()) for line in lines}
+    texts = [[rng.choice(lines) for _ in range(rng.randint(1, 9))] for _ in range(60)]
+    # the last two share a passage whose lines stand singly in the two before them
+    texts += [["p " * 6, "own"], ["other", "q " * 6], ["p " * 6, "q " * 6], ["p " * 6, "q " * 6, "end"]]
+    size |= {line: len(line.split()) for text in texts for line in text}
+    docs = spark.createDataFrame([(k, "\n".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: set(r.lines) for r in line_dedup.repeated_lines(docs).collect()}
+    assert got[63] == {0, 1}
+    for k, text in enumerate(texts):
+        want = set()
+        for i, j in itertools.combinations(range(len(text) + 1), 2):
+            block = text[i:j]
+            if sum(size[x] for x in block) >= 10 and any(
+                    t[a:a + j - i] == block for t in texts[:k] for a in range(len(t))):
+                want.update(range(i, j))
+        assert {x for x in got.get(k, ()) if text[x]} == {x for x in want if text[x]}, k
+
+
 def test_shards_are_even_and_slots_gapless(spark, docs):
     many = spark.range(3000).select(F.col("id").alias("doc_id"), F.expr("repeat('x', cast(id % 50 as int))").alias("text"))
     rows = sharding.balanced_shards(many, shards=8, rows_per_task=100).toPandas()
