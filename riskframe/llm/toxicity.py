@@ -8,8 +8,13 @@ into the lexicon.
 Matching.  The lexicon is a trie, and each term stands for a Levenshtein
 automaton: all spellings within one edit (two for long terms).  Trie and
 automata are intersected as an automaton whose states are sets of (trie node,
-edits so far); states are made when a text first needs them.  Spellings that
-clean training documents use are left out.
+edits so far); states are made when a text first needs them.  A beginning may be
+misspelled too and then go on in any way, but its last letter must be there:
+without it, it would be a shorter beginning, which harmless words share.  Whole
+words that a beginning covers stay in the trie, so their misspellings are found
+wherever they are.  Spellings that clean training documents use are left out.
+Where these keep bringing new ones near a beginning, its words have to be spelled
+right.
 
 Scores.  Each match counts fully, or less where quotation marks or words of
 reporting in the window around it show that abuse is quoted.  A logistic model
@@ -25,7 +30,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
 from math import exp, lgamma, log, log1p
 
@@ -46,6 +51,8 @@ MAX_TERMS = 5_000
 #: Harmless terms that may be expected in a lexicon by chance.
 MAX_FALSE_TERMS = 0.5
 MIN_PREFIX, MAX_PREFIX = 3, 8
+#: Share of clean documents that may bring a new word near a beginning, before its words have to be spelled right.
+MAX_NEW_NEAR = 0.001
 #: Words around a match that tell quotation from abuse, and words of the window whose matches are summed.
 CONTEXT_WORDS, WINDOW_WORDS = 6, 50
 QUOTED_WEIGHT = 0.3
@@ -145,7 +152,15 @@ def learn_terms(training: DataFrame, most: int = MAX_TERMS) -> dict[str, float]:
     for row in held.where(F.col("term").isin(best)).toLocalIterator() if best else ():
         texts[row["term"]].append(row["sketch"])
     needed = _needed(texts)
-    return {t: terms[t] for t in best if t in needed}
+    kept = {t: terms[t] for t in best if t in needed}
+    # words that a beginning covers are kept for their misspellings
+    return kept | {w: kept[start] for w in common["term"] if not w.endswith("*") and (start := _beginning(w, kept))}
+
+
+def _beginning(word: str, terms: Container[str]) -> str | None:
+    """The shortest beginning among the terms that this word goes on from."""
+    starts = (word[:n] + "*" for n in range(MIN_PREFIX, min(len(word) - 1, MAX_PREFIX) + 1))
+    return next((start for start in starts if start in terms), None)
 
 
 @dataclass
@@ -157,30 +172,40 @@ class FuzzyLexicon:
     known: dict[str, str | None] = field(default_factory=dict)
 
     def __post_init__(self):
-        self.next: list[dict[str, int]] = [{}]
-        self.ends: list[tuple[str, int] | None] = [None]
-        self.longest: list[int] = [0]
-        self.stems: dict[str, str] = {}
+        self.next: list[dict[str, int]] = []
+        self.ends: list[tuple[str, int] | None] = []
+        self.longest: list[int] = []
+        #: By node and last letter, where a beginning is complete; and where any further letter leads from there.
+        self.complete: dict[tuple[int, str], int] = {}
+        self.onward: dict[int, int] = {}
+        self._node()
         for term in self.terms:
-            if term.endswith("*"):
-                self.stems[term[:-1]] = term
+            word, node = term.rstrip("*"), 0
+            meant = _beginning(word, self.terms) or term
+            if meant.endswith("*") and meant in self.not_these:
                 continue
-            node = 0
-            for letter in term:
+            for letter in word[:-1] if term.endswith("*") else word:
+                self.longest[node] = max(self.longest[node], len(word))
                 if letter not in self.next[node]:
-                    self.next[node][letter] = len(self.next)
-                    self.next.append({})
-                    self.ends.append(None)
-                    self.longest.append(0)
-                self.longest[node] = max(self.longest[node], len(term))
+                    self.next[node][letter] = self._node()
                 node = self.next[node][letter]
-            self.longest[node] = max(self.longest[node], len(term))
-            self.ends[node] = (term, self.edits(len(term)))
+            self.longest[node] = max(self.longest[node], len(word))
+            if term.endswith("*"):
+                self.complete[node, word[-1]] = whole = self._node(len(word))
+                self.onward[whole] = rest = self._node(len(word))
+                self.onward[rest] = node = rest
+            self.ends[node] = (meant, self.edits(len(word)))
         self.states: dict[frozenset, int] = {}
         self.sets: list[frozenset] = []
         self.moves: list[dict[str, int]] = []
         self.start = self._state({(0, 0)})
 
+    def _node(self, longest: int = 0) -> int:
+        self.next.append({})
+        self.ends.append(None)
+        self.longest.append(longest)
+        return len(self.next) - 1
+
     @staticmethod
     def edits(length: int) -> int:
         """Edits that a term of this length may take: none below five letters, two from nine."""
@@ -206,7 +231,12 @@ class FuzzyLexicon:
     def _move(self, state: int, letter: str) -> int:
         to = set()
         for node, edits in self.sets[state]:
+            if node in self.onward:
+                to.add((self.onward[node], edits))
+                continue
             to.add((node, edits + 1))
+            if (node, letter) in self.complete:
+                to.add((self.complete[node, letter], edits))
             to.update((below, edits + (own != letter)) for own, below in self.next[node].items())
         self.moves[state][letter] = self._state(to)
         return self.moves[state][letter]
@@ -221,11 +251,10 @@ class FuzzyLexicon:
         return found
 
     def _find(self, word: str) -> str | None:
+        if start := _beginning(word, self.terms):
+            return start
         if word in self.terms:
             return word
-        for n in range(MIN_PREFIX, min(len(word) - 1, MAX_PREFIX) + 1):
-            if word[:n] in self.stems:
-                return self.stems[word[:n]]
         if word in self.not_these:
             return None
         state = self.start
@@ -307,13 +336,16 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MAX_TRAINING_DOCUMENTS
         lexicon, counts = FuzzyLexicon(terms), Counter()
         for batch in batches:
             for text in batch["text"]:
-                counts.update(w for w in set(WORD.findall((text or "").lower()))
-                              if (t := lexicon.match(w)) and t != w and not t.endswith("*"))
-        yield pd.DataFrame({"word": pd.Series(list(counts), dtype=object), "n": list(counts.values())})
-
-    usual = (training.where("toxic = 0").mapInPandas(near_words, "word string, n long")
-             .groupBy("word").agg(F.sum("n").alias("n")).toPandas())
-    left_out = frozenset(usual["word"])
+                counts.update((w, t) for w in set(WORD.findall((text or "").lower()))
+                              if (t := lexicon.match(w)) and t != w and t != _beginning(w, terms))
+        yield pd.DataFrame([(*near, n) for near, n in counts.items()], columns=["word", "term", "n"])
+
+    clean = training.where("toxic = 0")
+    usual = (clean.mapInPandas(near_words, "word string, term string, n long")
+             .groupBy("word", "term").agg(F.sum("n").alias("n")).toPandas())
+    # words seen once tell how often a further document brings one not seen before
+    new = usual.loc[(usual["n"] == 1) & usual["term"].str.endswith("*"), "term"].value_counts()
+    left_out = frozenset(usual["word"]) | frozenset(new.index[new > MAX_NEW_NEAR * clean.count()])
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lexicon = FuzzyLexicon(terms, left_out)

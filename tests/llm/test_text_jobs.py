@@ -167,6 +167,25 @@ def test_fuzzy_lexicon_agrees_with_edit_distance():
     assert lexicon.match("vermin") == "verm*" and lexicon.match("verm") is None
 
 
+def test_misspelled_words_under_a_beginning():
+    lexicon = toxicity.FuzzyLexicon({"stupi*": 1.0, "verm*": 1.0, "vermin": 1.0})
+    # misspellings made up for the test
+    assert {lexicon.match(w) for w in ("stupid", "stpid", "stuipd", "stuppidest")} == {"stupi*"}
+    assert {lexicon.match(w) for w in ("vermin", "vrmin", "vermn")} == {"verm*"}
+    assert {lexicon.match(w) for w in ("stupor", "stupi", "stop", "verb", "vrm")} == {None}
+
+
+def test_covered_words_stay_in_the_lexicon(spark):
+    # abuse made up for the test
+    rng = random.Random(8)
+    rows = [(k, " ".join([*("".join(rng.choices("abcdefgh", k=6)) for _ in range(12)),
+                          rng.choice(["moronic", "morons"]) if k % 2 else "friend"]), k % 2) for k in range(200)]
+    terms = toxicity.learn_terms(spark.createDataFrame(rows, "id long, text string, toxic int").select("text", "toxic"))
+    lexicon = toxicity.FuzzyLexicon(terms)
+    assert any(t.endswith("*") for t in terms) and {"moronic", "morons"} <= set(terms)
+    assert lexicon.match("mronic") == lexicon.match("moronic") is not None
+
+
 def test_quoted_abuse_weighs_less():
     lexicon = toxicity.FuzzyLexicon({"idiot": 1.0})
     plain, quoted = (toxicity.match_features(t, lexicon) for t in ("you are an idiot today", 'he was an "idiot" today, "ok"'))
