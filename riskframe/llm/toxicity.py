@@ -9,13 +9,17 @@ Matching.  The lexicon is a trie, and each term stands for a Levenshtein
 automaton: all spellings within one edit (two for long terms).  Trie and
 automata are intersected as an automaton whose states are sets of (trie node,
 edits so far); states are made when a text first needs them.  A beginning may be
-misspelled too and then go on in any way, but its last letter must be there:
-without it, it would be a shorter beginning, which harmless words share.  Whole
+misspelled too and then go on in any way, but its last letter must be there,
+or masked: without it, it would be a shorter beginning, which harmless words share.  Whole
 words that a beginning covers stay in the trie, so their misspellings are found
 wherever they are.  Spellings that clean training documents use are left out.
 Where these keep bringing new ones near a beginning, its words have to be spelled
 right.
 
+Words are runs of letters.  Where digits or a sign stand between two of them, as
+in a masked or disguised word, they are also tried as one spelling, in which each
+digit or sign takes an edit.
+
 Scores.  Each match counts fully, or less where quotation marks or words of
 reporting in the window around it show that abuse is quoted.  A logistic model
 turns the densest window, the number of distinct terms and the total into a
@@ -44,6 +48,8 @@ from riskframe.session import staged
 from riskframe.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
+#: A word, and the digits or the sign that join it to the next one.
+JOINED = re.compile(r"([^\W\d_]+)((?:\d{1,2}|[^\w\s]|_)(?=[^\W\d_]))?")
 #: Labelled documents that a model learns from, at most; chosen by the hash of their id.
 MAX_TRAINING_DOCUMENTS = 20_000
 #: Entries of a lexicon, at most.
@@ -68,6 +74,22 @@ def _sketch(words: list[str]) -> int:
     return min(xxhash.xxh64_intdigest(" ".join(s)) for s in shingles) >> 1
 
 
+def _spellings(text: str | None) -> tuple[list[str], list[tuple[int, int, str]]]:
+    """Words, and joined spellings as (first word, number of words, spelling).
+
+    Terms take two edits at most, so no more than two joints can be in one.
+    """
+    pairs = JOINED.findall((text or "").lower())
+    joined = []
+    for k, (word, joint) in enumerate(pairs):
+        if joint:
+            after, more = pairs[k + 1]
+            joined.append((k, 2, word + joint + after))
+            if more:
+                joined.append((k, 3, word + joint + after + more + pairs[k + 2][0]))
+    return [word for word, _ in pairs], joined
+
+
 def _terms(words: set[str]) -> set[str]:
     """Whole words, and beginnings that go on, marked by a star."""
     return words | {w[:n] + "*" for w in words for n in range(MIN_PREFIX, min(len(w) - 1, MAX_PREFIX) + 1)}
@@ -159,7 +181,7 @@ def learn_terms(training: DataFrame, most: int = MAX_TERMS) -> dict[str, float]:
 
 def _beginning(word: str, terms: Container[str]) -> str | None:
     """The shortest beginning among the terms that this word goes on from."""
-    starts = (word[:n] + "*" for n in range(MIN_PREFIX, min(len(word) - 1, MAX_PREFIX) + 1))
+    starts = (word[:n] + "*" for n in range(MIN_PREFIX, min(len(word) - 1, MAX_PREFIX) + 1) if word[n].isalpha())
     return next((start for start in starts if start in terms), None)
 
 
@@ -176,7 +198,7 @@ class FuzzyLexicon:
         self.ends: list[tuple[str, int] | None] = []
         self.longest: list[int] = []
         #: By node and last letter, where a beginning is complete; and where any further letter leads from there.
-        self.complete: dict[tuple[int, str], int] = {}
+        self.complete: dict[int, dict[str, int]] = {}
         self.onward: dict[int, int] = {}
         self._node()
         for term in self.terms:
@@ -191,7 +213,8 @@ class FuzzyLexicon:
                 node = self.next[node][letter]
             self.longest[node] = max(self.longest[node], len(word))
             if term.endswith("*"):
-                self.complete[node, word[-1]] = whole = self._node(len(word))
+                whole = self._node(len(word))
+                self.complete.setdefault(node, {})[word[-1]] = whole
                 self.onward[whole] = rest = self._node(len(word))
                 self.onward[rest] = node = rest
             self.ends[node] = (meant, self.edits(len(word)))
@@ -232,11 +255,12 @@ class FuzzyLexicon:
         to = set()
         for node, edits in self.sets[state]:
             if node in self.onward:
-                to.add((self.onward[node], edits))
+                if letter.isalpha() or self.onward[node] == node:
+                    to.add((self.onward[node], edits))
                 continue
             to.add((node, edits + 1))
-            if (node, letter) in self.complete:
-                to.add((self.complete[node, letter], edits))
+            to.update((whole, edits + (own != letter)) for own, whole in self.complete.get(node, {}).items()
+                      if own == letter or not letter.isalpha())
             to.update((below, edits + (own != letter)) for own, below in self.next[node].items())
         self.moves[state][letter] = self._state(to)
         return self.moves[state][letter]
@@ -269,11 +293,15 @@ class FuzzyLexicon:
 
 def match_features(text: str | None, lexicon: FuzzyLexicon) -> tuple[float, float, float]:
     """Weight of the densest window, distinct terms, and total weight, each on a log scale."""
-    words = WORD.findall((text or "").lower())
+    words, joined = _spellings(text)
     hits = {w: term for w in set(words) if (term := lexicon.match(w))}
-    if not hits:
+    found = {k: hits[w] for k, w in enumerate(words) if w in hits} if hits else {}
+    for k, n, spelling in joined:
+        if found.keys().isdisjoint(range(k, k + n)) and (term := lexicon.match(spelling)):
+            found[k] = term
+    if not found:
         return 0.0, 0.0, 0.0
-    at = [(k, hits[w]) for k, w in enumerate(words) if w in hits]
+    at = sorted(found.items())
     quoted = _quoted(text, words, [k for k, _ in at])
     weights = np.array([QUOTED_WEIGHT if q else 1.0 for q in quoted])
     place = np.array([k for k, _ in at])
@@ -336,7 +364,8 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MAX_TRAINING_DOCUMENTS
         lexicon, counts = FuzzyLexicon(terms), Counter()
         for batch in batches:
             for text in batch["text"]:
-                counts.update((w, t) for w in set(WORD.findall((text or "").lower()))
+                words, joined = _spellings(text)
+                counts.update((w, t) for w in {*words, *(spelling for _, _, spelling in joined)}
                               if (t := lexicon.match(w)) and t != w and t != _beginning(w, terms))
         yield pd.DataFrame([(*near, n) for near, n in counts.items()], columns=["word", "term", "n"])
 

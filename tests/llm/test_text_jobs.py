@@ -175,6 +175,16 @@ def test_misspelled_words_under_a_beginning():
     assert {lexicon.match(w) for w in ("stupor", "stupi", "stop", "verb", "vrm")} == {None}
 
 
+def test_digits_and_signs_inside_words():
+    lexicon = toxicity.FuzzyLexicon({"idiot": 1.0, "stupi*": 1.0, "stupid": 1.0, "disgusting": 1.0, "pest*": 1.0})
+    one = toxicity.match_features("idiot", lexicon)
+    # disguised spellings made up for the test
+    for text in ("id1ot", "(ID1OT!)", "you st*pid.You", "st_pid", "stup1dest", "d1sgust!ng", "idi-ot", "an idiot.You"):
+        assert toxicity.match_features(text, lexicon) == one, text
+    for text in ("i.d", "id 1 ot", "pest.The", "and/or", "it's 1st", "", "x1"):
+        assert toxicity.match_features(text, lexicon) == (0.0, 0.0, 0.0), text
+
+
 def test_covered_words_stay_in_the_lexicon(spark):
     # abuse made up for the test
     rng = random.Random(8)
