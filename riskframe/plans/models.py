@@ -112,7 +112,7 @@ def stopping_round(aucs: list[float], patience: int) -> tuple[int, int, bool]:
     return len(aucs), best_i, False
 
 
-def early_stopping(spark: SparkSession, folder: str, patience: int = 100, max_rounds: int = 40,
+def early_stopping(spark: SparkSession, folder: str, patience: int = 100, max_rounds: int = 1000,
                    params: TreeParams | None = None) -> DataFrame:
     """Boost until validation AUC has not improved for ``patience`` rounds, or up to ``max_rounds``.
 

@@ -108,6 +108,15 @@ def test_training_ends_when_auc_stalls(spark, data_dir):
     assert not longer.stopped and (longer.best_iteration, longer.best_auc) == (row.best_iteration, row.best_auc)
 
 
+def test_usual_training_can_end_by_the_rule(spark, monkeypatch):
+    table = spark.createDataFrame([("valid",)], "split string")
+    monkeypatch.setattr(models.feats, "onehot_feature_table", lambda *_: table)
+    monkeypatch.setattr(models, "_fit_split", lambda spark, folder, t, params, *_: params.trees)
+    monkeypatch.setattr(models, "auc_by_round", lambda trees, _: [min(k, 60) / 100 for k in range(1, trees + 1)])
+    row = models.early_stopping(spark, "").first()
+    assert row.stopped and (row.rounds_trained, row.best_iteration) == (160, 60)
+
+
 def _pairwise_auc(scores, labels):
     s = np.asarray(scores, dtype=float)
     y = np.asarray(labels)
