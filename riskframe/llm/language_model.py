@@ -28,7 +28,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +40,7 @@ from riskframe.sources.tables import read_table
 END = "\n"
 #: What stands before the first word.
 START = 0
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 1_500_000
 #: Tokens for each slice of the pair table; a slice is merged by one task.
 SLICE_TOKENS = 6_000_000
 #: A word with a larger share of the tokens is spread over all slices; there are fewer than 1000.
@@ -116,7 +115,7 @@ def encoded_blocks(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_
         codes[~last] = words[:-1]
         of_learned = np.repeat(learned.to_numpy(zero_copy_only=False), sizes + 1)
         counts = np.bincount(codes[of_learned], minlength=len(flat.dictionary))
-        hashes = np.array([xxhash.xxh64_intdigest(w) for w in flat.dictionary.to_pylist()], np.uint64).view(np.int64)
+        hashes = pd.util.hash_array(flat.dictionary.to_numpy(zero_copy_only=False), categorize=False).view(np.int64)
         values = [ids.to_pylist(), block, learned.to_pylist(), (sizes + 1).tolist(), len(codes), len(hashes),
                   _pack(hashes), _pack(counts), _pack(codes)]
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, (
@@ -126,18 +125,23 @@ def encoded_blocks(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, held, block = [], 0, TaskContext.get().partitionId() << 32
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(batch.column(2), "")))
-            words = split.flatten()
-            real = pc.not_equal(words, "")
-            upto = np.r_[0, np.cumsum(real.to_numpy(zero_copy_only=False))]
-            offsets = split.offsets.to_numpy() - split.offsets[0].as_py()
-            part.append((batch.column(0), batch.column(1), pa.array(np.diff(upto[offsets])), words.filter(real)))
-            held += len(part[-1][3])
-            if held >= BLOCK_TOKENS:
-                yield row(part, block)
-                part, held, block = [], 0, block + 1
+            upto = np.cumsum(pc.fill_null(pc.binary_length(batch.column(2)), 0).to_numpy().astype(np.int64))
+            # a token takes about six bytes
+            cuts = np.flatnonzero(np.diff(upto // (6 * BLOCK_TOKENS))) + 1
+            for start, end in zip(np.r_[0, cuts], np.r_[cuts, len(upto)]):
+                if start == end:
+                    continue
+                texts = batch.slice(start, end - start)
+                split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.column(2), "")))
+                words = split.flatten()
+                real = pc.not_equal(words, "")
+                ends = np.r_[0, np.cumsum(real.to_numpy(zero_copy_only=False))]
+                offsets = split.offsets.to_numpy() - split.offsets[0].as_py()
+                part.append((texts.column(0), texts.column(1), pa.array(np.diff(ends[offsets])), words.filter(real)))
+                held += len(part[-1][3])
+                if held >= BLOCK_TOKENS / 2:
+                    yield row(part, block)
+                    part, held, block = [], 0, block + 1
         if part:
             yield row(part, block)
 
@@ -174,23 +178,61 @@ def _mixed(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def _block_pairs(row, known: Words) -> dict[str, np.ndarray]:
-    """The different pairs of a block, sorted by slice and second word, and each token's place among them."""
-    codes = _unpack(row.codes, "int32", row.tokens)
-    hashes = _unpack(row.hashes, "int64", row.words)
-    sizes = np.asarray(row.sizes, np.int64)
-    starts = np.cumsum(sizes) - sizes
-    before = np.r_[np.int32(0), codes[:-1] + np.int32(1)]
-    before[starts] = 0
-    keys, place = np.unique(codes.astype(np.int64) * (row.words + 1) + before, return_inverse=True)
-    word, first = hashes[keys // (row.words + 1)], np.r_[START, hashes][keys % (row.words + 1)]
-    spread = np.isin(word, known.frequent)
-    part = (np.where(spread, _mixed(first, word), word.view(np.uint64)) % np.uint64(known.slices)).astype(np.int32)
-    order = np.argsort(part, kind="stable")
-    moved = np.empty_like(order)
-    moved[order] = np.arange(len(order))
-    return {"first": first[order], "word": word[order], "slice": part[order], "place": moved[place], "starts": starts,
-            "sizes": sizes}
+class BlockPairs:
+    """The different pairs of a block, sorted by slice, and where its texts start."""
+
+    def __init__(self, row, known: Words):
+        codes, self.width = _unpack(row.codes, "int32", row.tokens), row.words + 1
+        self.sizes = np.asarray(row.sizes, np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        before = np.r_[np.int32(0), codes[:-1] + np.int32(1)]
+        before[self.starts] = 0
+        self.tokens = codes.astype(np.int64) * self.width + before
+        self.hashes = _unpack(row.hashes, "int64", row.words)
+        self.known = known
+
+    def sort(self, keys: np.ndarray) -> np.ndarray:
+        """Take the different pairs in rising order; returns the order by slice that they are kept in."""
+        code, before = keys // self.width, keys % self.width
+        word, first = self.hashes[code], np.r_[START, self.hashes][before]
+        slices = np.uint64(self.known.slices)
+        part = (self.hashes.view(np.uint64) % slices).astype(np.int32)[code]
+        spread = np.isin(self.hashes, self.known.frequent)[code]
+        part[spread] = _mixed(first[spread], word[spread]) % slices
+        order = np.argsort(part.astype(np.int16) if self.known.slices < 1 << 15 else part, kind="stable")
+        self.first, self.word, self.part = first[order], word[order], part[order]
+        return order
+
+    def counted(self, learned: np.ndarray) -> np.ndarray:
+        """How often each pair occurs in the texts that are learned from."""
+        tokens = np.sort(self.tokens * 2 + np.repeat(learned, self.sizes))
+        begin = np.flatnonzero(np.r_[True, tokens[1:] >> 1 != tokens[:-1] >> 1])
+        return np.add.reduceat(tokens & 1, begin)[self.sort(tokens[begin] >> 1)]
+
+    def places(self) -> np.ndarray:
+        """The place of each token's pair among the sorted ones."""
+        by_key = np.argsort(self.tokens)
+        new = np.r_[True, self.tokens[by_key][1:] != self.tokens[by_key][:-1]]
+        order = self.sort(self.tokens[by_key[new]])
+        moved = np.empty_like(order)
+        moved[order] = np.arange(len(order))
+        places = np.empty_like(by_key)
+        places[by_key] = moved[np.cumsum(new) - 1]
+        return places
+
+
+def _totals(groups: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sums of the values by group: the rows in group order, where each group starts there, and its sum."""
+    order = np.argsort(groups)
+    begin = np.flatnonzero(np.r_[True, groups[order][1:] != groups[order][:-1]])
+    return order, begin, np.add.reduceat(values[order], begin)
+
+
+def _handed_back(order: np.ndarray, begin: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Each group's value at all of its rows."""
+    out = np.empty(len(order), values.dtype)
+    out[order] = np.repeat(values, np.diff(np.r_[begin, len(order)]))
+    return out
 
 
 def count_pairs(blocks: DataFrame, known: Words) -> DataFrame:
@@ -204,43 +246,41 @@ def count_pairs(blocks: DataFrame, known: Words) -> DataFrame:
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                pairs = _block_pairs(row, known)
-                learned = np.repeat(np.asarray(row.learned, bool), pairs["sizes"])
-                counts = np.bincount(pairs["place"][learned], minlength=len(pairs["word"]))
-                slices, begin = np.unique(pairs["slice"], return_index=True)
+                pairs = BlockPairs(row, known)
+                counts = pairs.counted(np.asarray(row.learned, bool))
+                slices, begin = np.unique(pairs.part, return_index=True)
                 for part, a, b in zip(slices, begin, np.r_[begin[1:], len(counts)]):
                     yield pd.DataFrame({"slice": [part], "block": [row.block], "pairs": [b - a]} | {
                         name: [_pack(values[a:b])] for name, values in
-                        (("first", pairs["first"]), ("word", pairs["word"]), ("counts", counts))})
+                        (("first", pairs.first), ("word", pairs.word), ("counts", counts))})
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         first, word, counts = (np.concatenate([_unpack(data, "int64", size) for data, size in zip(rows[name], rows["pairs"])])
                                for name in ("first", "word", "counts"))
-        key = _mixed(first, word)
-        order = np.argsort(key)
-        begin = np.flatnonzero(np.r_[True, key[order][1:] != key[order][:-1]])
-        total = np.add.reduceat(counts[order], begin)
-        every = np.empty_like(counts)
-        every[order] = np.repeat(total, np.diff(np.r_[begin, len(order)]))
+        order, begin, total = _totals(_mixed(first, word).view(np.int64), counts)
+        every = _handed_back(order, begin, total)
         first, second = first[order[begin]], word[order[begin]]
-        names, name = np.unique(second, return_inverse=True)
-        own = np.bincount(name, weights=total).astype(np.int64)
-        known_at = np.searchsorted(names, known.frequent)
-        here = (known_at < len(names)) & (names[np.minimum(known_at, len(names) - 1)] == known.frequent)
-        own[known_at[here]] = known.frequent_counts[here]
-        of_word = own[np.searchsorted(names, word)]
+        by_word, name, own = _totals(second, total)
+        names = second[by_word[name]]
+        if len(known.frequent):
+            at = np.minimum(np.searchsorted(known.frequent, names), len(known.frequent) - 1)
+            own = np.where(known.frequent[at] == names, known.frequent_counts[at], own)
+        own = _handed_back(by_word, name, own)
+        of_word = _handed_back(order, begin, own)
         ends = np.cumsum(rows["pairs"].to_numpy())[:-1]
         out = [{"block": block, "counts": _pack(c), "words": _pack(w)}
                for block, c, w in zip(rows["block"], np.split(every, ends), np.split(of_word, ends))]
-        seen = total > 0
-        histories, at = np.unique(first[seen], return_inverse=True)
+        seen = np.flatnonzero(total)
+        seen = seen[np.argsort(first[seen])]
+        begin = np.flatnonzero(np.r_[True, first[seen][1:] != first[seen][:-1]])[:len(seen)]
         kinds = np.minimum(total[seen], TURING_COUNTS + 1)
-        times = np.bincount(at * (TURING_COUNTS + 1) + kinds - 1, minlength=len(histories) * (TURING_COUNTS + 1))
-        out.append({"block": None, "histories": len(histories), "first": _pack(histories),
-                    "total": _pack(np.bincount(at, weights=total[seen], minlength=len(histories))),
-                    "times": _pack(times), "own": _pack(np.bincount(at, weights=known.probability(own[name[seen]]),
-                                                                    minlength=len(histories))),
-                    "seen": [int((total == r).sum()) for r in range(1, TURING_COUNTS + 2)]})
+        sums = {"total": total[seen], "own": known.probability(own[seen])}
+        sums = {name: np.add.reduceat(values, begin) if len(seen) else values for name, values in sums.items()}
+        at = np.repeat(np.arange(len(begin)), np.diff(np.r_[begin, len(seen)]))
+        times = np.bincount(at * (TURING_COUNTS + 1) + kinds - 1, minlength=len(begin) * (TURING_COUNTS + 1))
+        out.append({"block": None, "histories": len(begin), "first": _pack(first[seen[begin]]), "times": _pack(times),
+                    "seen": [int((total == r).sum()) for r in range(1, TURING_COUNTS + 2)]}
+                   | {name: _pack(values) for name, values in sums.items()})
         part = rows["slice"].iloc[0]
         columns = ("block", "counts", "words", "histories", "first", "total", "times", "own", "seen")
         return pd.DataFrame([[part] + [r.get(c) for c in columns] for r in out], columns=["slice", *columns], dtype=object)
@@ -258,11 +298,11 @@ def backoff_weights(merged: DataFrame, lost: np.ndarray) -> DataFrame:
             for row in batch.itertuples():
                 size = int(row.histories)
                 times = _unpack(row.times, "int64", size * (TURING_COUNTS + 1)).reshape(size, TURING_COUNTS + 1)
-                yield pd.DataFrame({"first": _unpack(row.first, "int64", size), "total": _unpack(row.total, "float64", size),
+                yield pd.DataFrame({"first": _unpack(row.first, "int64", size), "total": _unpack(row.total, "int64", size),
                                     "left": times @ lost[1:], "own": _unpack(row.own, "float64", size)})
 
     parts = merged.where("block is null").select("histories", "first", "total", "times", "own").mapInPandas(
-        entries, "first long, total double, left double, own double")
+        entries, "first long, total long, left double, own double")
     sums = parts.groupBy("first").agg(*[F.sum(c).alias(c) for c in ("total", "left", "own")])
     return sums.select("first", (F.col("left") / F.col("total") / (1 - F.col("own"))).alias("weight"))
 
@@ -285,9 +325,9 @@ def text_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                pairs = _block_pairs(row, known)
-                place, starts = pairs["place"], pairs["starts"]
-                sizes = np.bincount(pairs["slice"], minlength=known.slices)
+                pairs = BlockPairs(row, known)
+                place, starts = pairs.places(), pairs.starts
+                sizes = np.bincount(pairs.part, minlength=known.slices)
                 answers = [(a, int(sizes[a["slice"]])) for a in row.answers]
                 together = np.concatenate([_unpack(a["counts"], "int64", size) for a, size in answers])[place]
                 alone = np.concatenate([_unpack(a["words"], "int64", size) for a, size in answers])[place]
@@ -300,10 +340,10 @@ def text_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
                 many = np.add.reduceat(waits, starts, dtype=np.int64)
                 yield pd.DataFrame({
                     "id": pd.Series(list(row.ids), dtype=object), "block": row.block, "at": np.arange(len(starts)),
-                    "learned": np.asarray(row.learned, bool), "n_tokens": pairs["sizes"],
+                    "learned": np.asarray(row.learned, bool), "n_tokens": pairs.sizes,
                     "n_known": np.add.reduceat(alone > 0, starts, dtype=np.int64),
                     "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(np.log10(chance), starts),
-                    "waiting": pd.Series(np.split(pairs["first"][place[waits]], np.cumsum(many)[:-1]), dtype=object)})
+                    "waiting": pd.Series(np.split(pairs.first[place[waits]], np.cumsum(many)[:-1]), dtype=object)})
 
     answers = (merged.where("block is not null").groupBy("block")
                .agg(F.sort_array(F.collect_list(F.struct("slice", "counts", "words"))).alias("answers")))
