@@ -10,7 +10,7 @@ the link ``GBTClassificationModel`` uses.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -25,21 +25,27 @@ TEXT_SENTINEL = "nullval"
 
 @dataclass
 class TreeParams:
-    """Boosting settings; the defaults suit a laptop, the presets below suit a cluster."""
-    trees: int = 30
-    depth: int = 3
+    """Boosting settings; the defaults suit a laptop, the presets below suit a cluster.
+
+    A small table holds few frauds, and class weights make each of them count
+    about twenty times.  One split per tree at a few coarse cuts then tells
+    unseen transactions apart better than deeper trees do.
+    """
+    trees: int = 60
+    depth: int = 1
     rate: float = 0.1
     row_fraction: float = 0.8
     column_fraction: str = "all"
-    max_bins: int = 32
-    min_instances: int = 10
+    max_bins: int = 5
+    min_instances: int = 50
     seed: int = 42
     extra: dict = field(default_factory=dict)
 
 
 # Full-size cluster presets (thousands of deep trees), expressed in MLlib terms.
-PRESET_COLSAMPLE = TreeParams(trees=3000, depth=16, rate=0.01, row_fraction=0.8, column_fraction="0.8")
-PRESET_FULL = TreeParams(trees=3000, depth=16, rate=0.01, row_fraction=0.8, column_fraction="all")
+PRESET_COLSAMPLE = TreeParams(trees=3000, depth=16, rate=0.01, row_fraction=0.8, column_fraction="0.8", max_bins=256,
+                              min_instances=1)
+PRESET_FULL = replace(PRESET_COLSAMPLE, column_fraction="all")
 
 
 def fill_sentinels(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators.joins import lookup_join
+from riskframe.session import staged
 
 
 def ratio_to_group(df: DataFrame, value: str, key: str, stat: str = "mean",
@@ -123,15 +124,22 @@ def frequency_encode(df: DataFrame, columns: list[str], suffix: str = "_FE") ->
 def label_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column, value, code): distinct texts (null as 'nan') numbered 0..n-1 in code-point order.
 
-    The window runs over the dictionary (distinct values), not over fact rows.
+    The distinct values are dealt to ranges and numbered within each; the totals
+    of a column's earlier ranges are added, so no task sorts a whole dictionary.
     """
     pairs = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.coalesce(F.col(c).cast("string"), F.lit("nan")).alias("value"))
         for c in columns
     ])).alias("p")
     distinct = df.select(pairs).select("p.*").distinct()
-    w = Window.partitionBy("column").orderBy("value")
-    return distinct.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    ranges = staged(distinct.repartitionByRange("column", "value").withColumn("range", F.spark_partition_id()),
+                    "dictionary-ranges")
+    earlier = Window.partitionBy("column").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    before = (ranges.groupBy("column", "range").count()
+              .select("column", "range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before")))
+    within = F.row_number().over(Window.partitionBy("column", "range").orderBy("value")) - 1
+    numbered = ranges.withColumn("within", within).join(before, ["column", "range"])
+    return numbered.select("column", "value", (F.col("before") + F.col("within")).cast("int").alias("code"))
 
 
 def label_encode(df: DataFrame, columns: list[str], dictionary: DataFrame | None = None) -> DataFrame:

@@ -92,13 +92,9 @@ def correlation_clusters(spark: SparkSession, folder: str, threshold: float = 0.
                                  "column string, null_group string, cluster string, cluster_size int")
 
 
-def column_pruning(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
-    """Keep each correlation cluster's most varied column in the V, C and D families.
-
-    The keep and drop lists are written as tables under the checkpoint folder.
-    """
-    cols = [c for f in FAMILIES.values() for c in f]
-    t = load_transactions(spark, folder, "train").select(*cols).cache()
+def pruning_table(df: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Clusters of the V, C and D columns of a transaction table, and which column of each to keep."""
+    t = df.select(*[c for f in FAMILIES.values() for c in f]).cache()
     distinct = {r["column"]: r["n_distinct"] for r in exact_distinct_counts(t).collect()}
     rows = []
     for fam, members in FAMILIES.items():
@@ -111,8 +107,17 @@ def column_pruning(spark: SparkSession, folder: str, threshold: float = 0.8) ->
         for r in info:
             rows.append((r["column"], fam, r["null_count"], r["null_group"], r["cluster"],
                          int(distinct[r["column"]]), best[r["cluster"]] == r["column"]))
-    out = spark.createDataFrame(rows, "column string, family string, null_count bigint, null_group string, "
-                                      "cluster string, distinct_count bigint, keep boolean")
+    t.unpersist()
+    return df.sparkSession.createDataFrame(rows, "column string, family string, null_count bigint, null_group string, "
+                                                 "cluster string, distinct_count bigint, keep boolean")
+
+
+def column_pruning(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
+    """Keep each correlation cluster's most varied column in the V, C and D families.
+
+    The keep and drop lists are written as tables under the checkpoint folder.
+    """
+    out = pruning_table(load_transactions(spark, folder, "train"), threshold)
     base = scratch_path(spark, "column_pruning")
     out.filter("keep").select("column").write.parquet(f"{base}/keep")
     out.filter("not keep").select("column").write.parquet(f"{base}/drop")

@@ -18,7 +18,7 @@ from riskframe.plans import cleaning, derive
 from riskframe.plans.columns import pruned_columns
 from riskframe.plans.splits import stratified_assign
 from riskframe.session import staged
-from riskframe.sources.tables import KEY, LABEL, TIME, load_both_transactions, load_identity, load_transactions, read_table
+from riskframe.sources.tables import KEY, LABEL, TIME, load_both_transactions, load_identity, load_transactions, table_path
 
 _BUILT: dict = {}
 
@@ -38,9 +38,9 @@ def tables_version(spark: SparkSession, folder: str) -> tuple:
     """
     files = []
     for name in ("txn_train", "txn_test", "ident_train", "ident_test"):
-        meta = read_table(spark, folder, name).select("_metadata.file_path", "_metadata.file_size",
-                                                      "_metadata.file_modification_time")
-        files += [tuple(r) for r in meta.distinct().collect()]
+        # lists the files; their contents are not read
+        listed = spark.read.format("binaryFile").load(table_path(folder, name)).select("path", "length", "modificationTime")
+        files += [tuple(r) for r in listed.collect()]
     return spark.sparkContext.applicationId, folder, tuple(sorted(files))
 
 

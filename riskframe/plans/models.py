@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from riskframe.operators import boosting, metrics
 from riskframe.operators.boosting import TreeParams
 from riskframe.plans import features as feats
-from riskframe.plans.scores import write_prediction_file
+from riskframe.plans.scores import read_prediction_files, write_prediction_file
 from riskframe.plans.splits import kfold_assign_frame
 from riskframe.session import scratch_path, staged
 from riskframe.sources.tables import KEY, LABEL, load_member_scores
@@ -27,12 +27,14 @@ from riskframe.sources.tables import KEY, LABEL, load_member_scores
 _FITTED: dict = {}
 
 #: Fold models vote together, so each learns from half the rows and few columns per split.
-FOLD_TREES = TreeParams(trees=30, row_fraction=0.5, column_fraction="0.1")
+#: They are unweighted, where deeper trees with finer cuts do well.
+FOLD_TREES = TreeParams(trees=40, depth=2, row_fraction=0.5, column_fraction="0.1", max_bins=32, min_instances=20)
 #: Fits that are submitted at once; their Spark jobs share the cluster.
 FITS_AT_ONCE = 4
 
 
-def _at_once(work, items) -> list:
+def at_once(work, items) -> list:
+    """Do the work for each item from a few threads, results in order."""
     with ThreadPoolExecutor(max_workers=FITS_AT_ONCE) as pool:
         return list(pool.map(work, items))
 
@@ -137,6 +139,22 @@ def early_stopping(spark: SparkSession, folder: str, patience: int = 100, max_ro
                                  "rounds_trained int, best_iteration int, best_auc double, stopped boolean")
 
 
+def fold_feature_table(spark: SparkSession, folder: str, k: int) -> DataFrame:
+    """The engineered features with each labelled row's fold."""
+    memo = (feats.tables_version(spark, folder), f"fold-features-{k}")
+    if memo not in _FITTED:
+        t = feats.engineered_feature_table(spark, folder)
+        folds = kfold_assign_frame(t.filter(F.col(LABEL).isNotNull()).select(KEY), k)
+        _FITTED[memo] = staged(t.join(folds, KEY, "left"), "fold-features")
+    return _FITTED[memo]
+
+
+def fit_fold(t: DataFrame, fold: int, params: TreeParams) -> PipelineModel:
+    """Fit on the other folds' rows; unweighted, unlike the holdout presets."""
+    others = t.filter(F.col("fold").isNotNull() & (F.col("fold") != fold))
+    return boosting.fit(others, feats.feature_columns(t), LABEL, None, params)
+
+
 def fold_models(spark: SparkSession, folder: str, k: int = 10, params: TreeParams | None = None,
                 early_stop: int | None = None):
     """Fit one model per fold on the other folds' rows; returns (table with folds, [(model, rounds)])."""
@@ -144,14 +162,10 @@ def fold_models(spark: SparkSession, folder: str, k: int = 10, params: TreeParam
     memo = (feats.tables_version(spark, folder), f"folds-{k}-{params}-{early_stop}")
     if memo in _FITTED:
         return _FITTED[memo]
-    t = feats.engineered_feature_table(spark, folder)
-    labelled = kfold_assign_frame(t.filter(F.col(LABEL).isNotNull()).select(KEY), k)
-    t = staged(t.join(labelled, KEY, "left"), "fold-features")
-    cols = feats.feature_columns(t)
+    t = fold_feature_table(spark, folder, k)
 
-    def fit_fold(i: int):
-        # the ten-fold preset is unweighted, unlike the holdout presets
-        model = boosting.fit(t.filter(F.col("fold").isNotNull() & (F.col("fold") != i)), cols, LABEL, None, params)
+    def fit_rounds(i: int):
+        model = fit_fold(t, i, params)
         rounds = len(boosting.trees_of(model).trees)
         if early_stop is not None:
             aucs = auc_by_round(model, t.filter(F.col("fold") == i))
@@ -159,7 +173,7 @@ def fold_models(spark: SparkSession, folder: str, k: int = 10, params: TreeParam
             rounds = stopping_round(aucs, early_stop)[1] or rounds
         return model, rounds
 
-    _FITTED[memo] = (t, _at_once(fit_fold, range(1, k + 1)))
+    _FITTED[memo] = (t, at_once(fit_rounds, range(1, k + 1)))
     return _FITTED[memo]
 
 
@@ -271,23 +285,31 @@ def fold_auc_table(spark: SparkSession, folder: str, k: int = 10, patience: int
         "fold", "n", "positives", "auc", "rounds")
 
 
-def onehot_gbt_submissions(spark: SparkSession, folder: str, trees: int = 30) -> DataFrame:
-    """The two presets (with and without column sampling) on the one-hot features, one file each."""
+#: The two holdout presets at laptop size: with and without column sampling.
+LAPTOP_PRESETS = {"gbt_colsample": TreeParams(column_fraction="0.8"), "gbt_full": TreeParams()}
+
+
+def onehot_gbt_submissions(spark: SparkSession, folder: str, presets: dict[str, TreeParams] | None = None) -> DataFrame:
+    """The two presets (with and without column sampling) on the one-hot features, one file each.
+
+    ``presets`` takes other settings by name, such as the full-size ones in ``boosting``.
+    """
     t = feats.onehot_feature_table(spark, folder)
     weight = class_weight_of(t)
     cols = feats.feature_columns(t)
     base = scratch_path(spark, "onehot_submissions")
-    outs = []
-    for name, column_fraction in (("gbt_colsample", "0.8"), ("gbt_full", "all")):
-        params = TreeParams(trees=trees, row_fraction=0.8, column_fraction=column_fraction)
+
+    def submission(item) -> DataFrame:
+        name, params = item
         holdout = boosting.fit(t.filter(F.col("split") == "train"), cols, LABEL, weight, params)
         curve_rows(holdout, t.filter(F.col("split").isin("train", "valid"))).write.parquet(f"{base}/{name}_curve")
         full = boosting.fit(t.filter(F.col(LABEL).isNotNull()), cols, LABEL, weight, params)
         scored = boosting.score(full, t.filter(F.col("split") == "test")).select(KEY, F.col("score").alias("isFraud"))
-        write_prediction_file(scored, f"{base}/{name}")
-        read = spark.read.option("header", True).schema(f"{KEY} long, isFraud double").csv(f"{base}/{name}")
-        outs.append(read.select(F.lit(name).alias("model"), KEY, "isFraud"))
-    return outs[0].unionByName(outs[1])
+        return write_prediction_file(scored, f"{base}/{name}")
+
+    presets = presets or LAPTOP_PRESETS
+    files = dict(zip(presets, at_once(submission, presets.items())))
+    return read_prediction_files(spark, files).select(F.col("member").alias("model"), KEY, "isFraud")
 
 
 def pseudo_label_refit(spark: SparkSession, folder: str, member: str = "gbt_full.csv", t_cut: float = 0.8,
@@ -315,7 +337,7 @@ def fit_transaction_model(spark: SparkSession, folder: str, params: TreeParams |
     t = feats.transaction_feature_table(spark, folder)
     weight = class_weight_of(t)
     cols = feats.feature_columns(t)
-    candidates = [params] if params else [TreeParams(), TreeParams(depth=5, min_instances=20, row_fraction=0.7)]
+    candidates = [params] if params else [TreeParams(), TreeParams(depth=2, column_fraction="0.33")]
     best = None
     for p in candidates:
         m = boosting.fit(t.filter(F.col("split") == "train"), cols, LABEL, weight, p)

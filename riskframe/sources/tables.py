@@ -19,9 +19,14 @@ LABEL = "isFraud"
 TIME = "TransactionDT"
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where one export lies in a folder of Parquet tables."""
+    return os.path.join(folder, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one export by name from a folder of Parquet tables."""
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    return spark.read.parquet(table_path(folder, name))
 
 
 def distinct_by_key(df: DataFrame, key: str = KEY) -> DataFrame:

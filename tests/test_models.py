@@ -39,7 +39,7 @@ def test_staged_last_round_equals_model(spark, onehot):
 def test_learning_curve_shape(spark, sf01):
     curve = models.learning_curve(spark, sf01)
     rows = curve.collect()
-    assert len(rows) == 6 * 30
+    assert len(rows) == 6 * boosting.TreeParams().trees
     assert all(0 <= r.value <= 1 for r in rows if r.metric in ("auc", "error"))
 
 
@@ -48,7 +48,7 @@ def test_out_of_fold_each_row_once(spark, sf01):
     oof = models.out_of_fold_frame(t, fitted)
     labelled = t.filter(F.col(LABEL).isNotNull()).count()
     assert oof.count() == labelled == oof.select(KEY).distinct().count()
-    assert models.auc_of(oof) > 0.5
+    assert models.auc_of(oof) >= 0.7
     bag = models.fold_bagging_frame(t, fitted).collect()
     assert all(r.min_score <= r.isFraud <= r.max_score for r in bag)
     imp = models.importance_rows(spark, t, fitted)
