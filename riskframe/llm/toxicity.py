@@ -52,8 +52,6 @@ WORD = re.compile(r"[^\W\d_]+")
 JOINED = re.compile(r"([^\W\d_]+)((?:\d{1,2}|[^\w\s]|_)(?=[^\W\d_]))?")
 #: Labelled documents that a model learns from, at most; chosen by the hash of their id.
 MAX_TRAINING_DOCUMENTS = 20_000
-#: Entries of a lexicon, at most.
-MAX_TERMS = 5_000
 #: Harmless terms that may be expected in a lexicon by chance.
 MAX_FALSE_TERMS = 0.5
 MIN_PREFIX, MAX_PREFIX = 3, 8
@@ -126,8 +124,11 @@ def training_documents(docs: DataFrame, labels: DataFrame, most: int = MAX_TRAIN
     return staged(rows.join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "toxicity-training")
 
 
-def learn_terms(training: DataFrame, most: int = MAX_TERMS) -> dict[str, float]:
-    """Terms with their weight: the log of how much likelier a document with the term is toxic."""
+def learn_terms(training: DataFrame) -> dict[str, float]:
+    """Terms with their weight: the log of how much likelier a document with the term is toxic.
+
+    Every term of three or more toxic documents is tested; only significance limits the lexicon.
+    """
 
     def seen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -142,41 +143,46 @@ def learn_terms(training: DataFrame, most: int = MAX_TERMS) -> dict[str, float]:
         counts: Counter[str] = Counter()
         for batch in batches:
             for text in batch["text"]:
-                counts.update(t for t in _terms(set(WORD.findall((text or "").lower()))) if t in wanted.value)
+                counts.update(_terms(set(WORD.findall((text or "").lower()))))
         yield pd.DataFrame({"term": pd.Series(list(counts), dtype=object), "clean": list(counts.values())})
 
-    spark = training.sparkSession
     held = staged(training.where("toxic = 1").mapInPandas(seen, "sketch long, terms array<string>")
                   .select("sketch", F.explode("terms").alias("term")).distinct(), "toxic-terms")
     n_toxic, n_clean = (training.where(f"toxic = {k}").count() for k in (1, 0))
-    common = (held.groupBy("term").agg(F.count(F.lit(1)).alias("toxic")).where("toxic >= 3")
-              .orderBy(F.desc("toxic"), "term").limit(20 * most).toPandas())
-    wanted = spark.sparkContext.broadcast(frozenset(common["term"]))
-    clean = (training.where("toxic = 0").mapInPandas(clean_counts, "term string, clean long")
-             .groupBy("term").agg(F.sum("clean").alias("clean")).toPandas())
-    both = common.merge(clean, "left", "term").fillna({"clean": 0})
     share = n_toxic / max(n_toxic + n_clean, 1)
-    chance = np.array([_tail(int(t + c), int(t), share) for t, c in zip(both["toxic"], both["clean"])])
-    both["weight"] = np.log((both["toxic"] / max(n_toxic, 1)) / ((both["clean"] + 0.5) / (n_clean + 1)))
-    both = both[(chance * len(both) < MAX_FALSE_TERMS) & (both["toxic"] >= 4 * both["clean"])]
+
+    @F.pandas_udf("double")
+    def chance(toxic: pd.Series, clean: pd.Series) -> pd.Series:
+        return pd.Series([_tail(t + c, t, share) for t, c in zip(toxic.tolist(), clean.tolist())], dtype="float64")
+
+    common = staged(held.groupBy("term").agg(F.count(F.lit(1)).alias("toxic")).where("toxic >= 3"), "common-terms")
+    clean = (training.where("toxic = 0").mapInPandas(clean_counts, "term string, clean long")
+             .groupBy("term").agg(F.sum("clean").alias("clean")))
     # a beginning is a term of its own only where several words share it; else the longer one is
-    longer: Counter[str] = Counter()
-    for term, n in zip(common["term"], common["toxic"]):
-        shorter = term.rstrip("*")[:-1] + "*"
-        longer[shorter] = max(longer[shorter], n)
+    longer = (common.groupBy(F.regexp_replace("term", r".\*?$", "*").alias("term")).agg(F.max("toxic").alias("longer")))
+    both = (common.join(clean, "term", "left").fillna(0, ["clean"]).where("toxic >= 4 * clean")
+            .where(chance("toxic", "clean") * common.count() < MAX_FALSE_TERMS)
+            .join(longer, "term", "left").fillna(0, ["longer"]).toPandas())
+    both["weight"] = np.log((both["toxic"] / max(n_toxic, 1)) / ((both["clean"] + 0.5) / (n_clean + 1)))
     terms: dict[str, float] = {}
-    for term, weight, n in sorted(zip(both["term"], both["weight"], both["toxic"]), key=lambda x: (len(x[0]), x[0])):
+    for term, weight, n, most in sorted(zip(both["term"], both["weight"], both["toxic"], both["longer"]),
+                                        key=lambda x: (len(x[0]), x[0])):
         covered = any(term[:k] + "*" in terms for k in range(MIN_PREFIX, len(term.rstrip("*"))))
-        if not covered and (not term.endswith("*") or n > 1.25 * longer[term]):
+        if not covered and (not term.endswith("*") or n > 1.25 * most):
             terms[term] = float(weight)
-    best = sorted(terms, key=lambda t: (-terms[t], t))[:most]
-    texts: dict[str, list[int]] = {t: [] for t in best}
-    for row in held.where(F.col("term").isin(best)).toLocalIterator() if best else ():
+    texts: dict[str, list[int]] = {t: [] for t in terms}
+    for row in held.where(F.col("term").isin(list(terms))).toLocalIterator() if terms else ():
         texts[row["term"]].append(row["sketch"])
     needed = _needed(texts)
-    kept = {t: terms[t] for t in best if t in needed}
+    kept = {t: weight for t, weight in terms.items() if t in needed}
+
+    @F.pandas_udf("string")
+    def beginning(words: pd.Series) -> pd.Series:
+        return pd.Series([_beginning(w, kept) for w in words], dtype=object)
+
     # words that a beginning covers are kept for their misspellings
-    return kept | {w: kept[start] for w in common["term"] if not w.endswith("*") and (start := _beginning(w, kept))}
+    covered = common.where(~F.col("term").endswith("*")).select("term", beginning("term").alias("start"))
+    return kept | {row["term"]: kept[row["start"]] for row in covered.where("start is not null").toLocalIterator()}
 
 
 def _beginning(word: str, terms: Container[str]) -> str | None:
