@@ -8,8 +8,8 @@ a piece that fits the next class exactly is taken off and the rest is classed
 again.  Very small pieces share the last class and fill its sequences by length.
 
 What a worker has left in unfinished sequences is few, for any input.  These
-pieces meet by class once more; the rest, less than one sequence a class, is
-packed by decreasing length.
+pieces meet by class, those of a few workers at a time, until one sequence a
+class is unfinished; its pieces are packed by decreasing length.
 
 Null and empty texts hold the end id alone.  Repeated rows are packed each.  An
 empty table gives an empty result.
@@ -43,7 +43,9 @@ VOCABULARY = "word_bpe_49k.json"
 REMEMBERED_WORDS = 400_000
 
 PIECE = "doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-LEFT = PIECE + ", size_class int"
+LEFT = PIECE + ", size_class int, worker int"
+#: Workers whose unfinished sequences of a class meet in one group.
+WORKERS_PER_GROUP = 16
 
 
 #: A run of ASCII or Latin-1 letters, and ASCII signs after it that start no contraction or special token.
@@ -133,10 +135,11 @@ def cut_lengths(length: int, capacity: int = CAPACITY, classes: int = CLASSES, s
 
 
 class _Filler:
-    """Open sequences, one a class; a piece is a list that ends in sequence, offset and class."""
+    """Open sequences, one a class; a piece is a list that ends in sequence, offset, class and worker."""
 
-    def __init__(self, worker: int, capacity: int, classes: int):
-        self.next_id, self.capacity, self.classes = worker << 32, capacity, classes
+    def __init__(self, level: int, capacity: int, classes: int):
+        self.worker = TaskContext.get().partitionId()
+        self.next_id, self.capacity, self.classes = (self.worker * 16 + level) << 32, capacity, classes
         self.open: dict[int, list[list]] = {}
         self.used: dict[int, int] = {}
 
@@ -166,7 +169,7 @@ class _Filler:
         return [piece for pieces in self.open.values() for piece in pieces]
 
 
-COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "size_class"]
+COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "size_class", "worker"]
 
 
 def _frame(pieces: list[list]) -> pd.DataFrame:
@@ -188,7 +191,7 @@ def pack(docs: DataFrame, encoder: Callable[[], Callable[[str], bytes]], id_col:
     id_type = docs.select(id_col).schema[0].dataType.simpleString()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_of, fill = encoder(), _Filler(TaskContext.get().partitionId() * 4, capacity, classes)
+        ids_of, fill = encoder(), _Filler(0, capacity, classes)
         for batch in batches:
             done = []
             for doc_id, text in zip(batch["doc_id"].astype("object"), batch["text"]):
@@ -197,14 +200,14 @@ def pack(docs: DataFrame, encoder: Callable[[], Callable[[str], bytes]], id_col:
                 for length in cut_lengths(len(ids) // 4, capacity, classes):
                     crc = zlib.crc32(memoryview(ids)[4 * start:4 * (start + length)])
                     done += fill.add([None if pd.isna(doc_id) else doc_id, start, length, crc, len(ids) // 4,
-                                      None, None, size_class(length, capacity, classes)])
+                                      None, None, size_class(length, capacity, classes), fill.worker])
                     start += length
             yield _frame(done)
         yield _frame(fill.rest())
 
-    def refill(kind: int) -> Callable:
+    def refill(level: int) -> Callable:
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            fill = _Filler(TaskContext.get().partitionId() * 4 + kind, capacity, classes)
+            fill = _Filler(level, capacity, classes)
             for batch in batches:
                 yield _frame([p for piece in batch.astype("object").values.tolist() for p in fill.add(piece)])
             yield _frame(fill.rest())
@@ -223,12 +226,15 @@ def pack(docs: DataFrame, encoder: Callable[[], Callable[[str], bytes]], id_col:
 
     columns = LEFT.format(id=id_type)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    first = staged(texts.mapInPandas(encode, columns), "packed-pieces")
-    left = first.where("sequence_id is null")
-    second = staged(left.repartition("size_class").mapInPandas(refill(1), columns), "packed-rest")
-    last = second.where("sequence_id is null").groupBy().applyInPandas(finish, columns)
-    full = first.where("sequence_id is not null").union(second.where("sequence_id is not null"))
-    return full.union(last).drop("size_class")
+    pieces = staged(texts.mapInPandas(encode, columns), "packed-pieces")
+    full, left = pieces.where("sequence_id is not null"), pieces.where("sequence_id is null")
+    groups, level = (left.agg(F.max("worker")).first()[0] or 0) + 1, 0
+    while groups > 1:
+        groups, level = -(-groups // WORKERS_PER_GROUP), level + 1
+        met = left.withColumn("worker", F.floor(F.col("worker") / WORKERS_PER_GROUP).cast("int"))
+        pieces = staged(met.repartition("size_class", "worker").mapInPandas(refill(level), columns), "packed-rest")
+        full, left = full.union(pieces.where("sequence_id is not null")), pieces.where("sequence_id is null")
+    return full.union(left.groupBy().applyInPandas(finish, columns)).drop("size_class", "worker")
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
