@@ -19,7 +19,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import without_ids
+from riskframe.llm.common import hash_filter, without_rows
 from riskframe.session import staged
 from riskframe.sources.tables import read_table
 
@@ -27,10 +27,8 @@ WINDOW = 13
 NOT_A_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Share of a document's words that a benchmark may cover before it counts as contaminated: one in 20.
 WORDS_PER_HIT = 20
-#: Bits of the table for each window, and the largest table, 16 MB.
-BITS_PER_WINDOW, MAX_BITS = 64, 1 << 27
-#: Windows up to which they are broadcast for verification; beyond, the planner chooses the join.
-MAX_BROADCAST_WINDOWS = 1_000_000
+#: Bits of the candidate table for each window.
+BITS_PER_WINDOW = 64
 
 
 def words_of(text: Column) -> Column:
@@ -75,32 +73,12 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW, id_col: str =
     return cut.groupBy("gram", "length", "sketch").agg(F.collect_set("item").alias("items"))
 
 
-def _bit_table(windows: DataFrame, bits: int) -> Column:
-    """A constant array of 64-bit words with the bits of all window sketches set."""
-    place = F.col("sketch").bitwiseAND(F.lit(bits - 1))
-    rows = (windows.select(F.shiftright(place, 6).alias("word"), place.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
-            .groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("value")).collect())
-    table = [0] * (bits // 64)
-    for row in rows:
-        table[row["word"]] = row["value"]
-    return F.split(F.lit(",".join(map(str, table))), ",").cast("array<bigint>")
-
-
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, text_hash, n_words, spans (start, length in words) and sorted items."""
     windows = staged(benchmark_windows(benchmark, window), "benchmark-windows")
-    count = windows.count()
     lengths = sorted(r["length"] for r in windows.select("length").distinct().collect())
-    bits = 1 << 12
-    while bits < min(count * BITS_PER_WINDOW, MAX_BITS):
-        bits *= 2
-    table = _bit_table(windows, bits)
-
-    def is_set(sketch: Column) -> Column:
-        place = sketch.bitwiseAND(F.lit(bits - 1))
-        return F.getbit(table[F.shiftright(place, 6)], place.bitwiseAND(F.lit(63)).cast("int")) == 1
-
+    is_set = hash_filter(windows.select("sketch"), BITS_PER_WINDOW)
     words, hashes = F.col("words"), F.col("hashes")
     def candidates(n: int) -> Column:
         near = F.filter(_positions(words, n), lambda at: is_set(_sketch(hashes, at, n)))
@@ -114,10 +92,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                .select("doc_id", "text_hash", F.size(words).cast("long").alias("n_words"), found.alias("found"))
                .select("doc_id", "text_hash", "n_words", F.explode_outer("found").alias("c"))
                .select("doc_id", "text_hash", "n_words", "c.*"))
-    known = windows.select("gram", "length", "items")
-    if count <= MAX_BROADCAST_WINDOWS:
-        known = F.broadcast(known)
-    verified = scanned.join(known, ["gram", "length"], "left")
+    verified = scanned.join(windows.select("gram", "length", "items"), ["gram", "length"], "left")
     span = F.when(F.col("items").isNotNull(), F.struct("at", "length"))
     return verified.groupBy("doc_id", "text_hash", "n_words").agg(
         F.array_sort(F.collect_set(span)).alias("spans"),
@@ -135,22 +110,26 @@ def _covered(spans: Column) -> Column:
     return F.aggregate(spans, start, add, lambda total: total["n"])
 
 
+def _judged(hits: DataFrame) -> DataFrame:
+    """Rows of ``benchmark_hits`` with n_hit and contaminated."""
+    return hits.withColumn("n_hit", _covered(F.col("spans"))).withColumn(
+        "contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * WORDS_PER_HIT >= F.col("n_words")))
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """One row per document: word and hit counts, the items found, and whether it counts as contaminated."""
-    hits = benchmark_hits(docs, benchmark, window, id_col, text_col).withColumn("n_hit", _covered(F.col("spans")))
-    return hits.select(
+    return _judged(benchmark_hits(docs, benchmark, window, id_col, text_col)).select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
-        ((F.col("n_hit") > 0) & (F.col("n_hit") * WORDS_PER_HIT >= F.col("n_words"))).alias("contaminated"))
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
-    """The documents that are not contaminated, with all columns; rows without an id stay."""
-    found = staged(contamination(docs, benchmark, id_col=id_col, text_col=text_col)
-                   .where("contaminated").select(F.col("doc_id").alias(id_col)), "contaminated")
-    return without_ids(docs, found, id_col)
+    """The documents that are not contaminated, with all columns; rows are told apart by id and text."""
+    found = staged(_judged(benchmark_hits(docs, benchmark, id_col=id_col, text_col=text_col))
+                   .where("contaminated").select("doc_id", "text_hash"), "contaminated")
+    return without_rows(docs, found, id_col, text_col)
 
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import without_ids
+from riskframe.llm.common import without_rows
 from riskframe.llm.components import connected_components
 from riskframe.session import staged
 from riskframe.sources.tables import read_table
@@ -59,13 +59,14 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """One row per document: doc_id and fp, the fingerprint as a long."""
+    """One row per document: doc_id, text_hash, and fp, the fingerprint as a long."""
 
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
-    return docs.select(F.col(id_col).alias("doc_id"), simhash(F.col(text_col).cast("string")).alias("fp"))
+    return docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(F.col(text_col)).alias("text_hash"),
+                       simhash(F.col(text_col).cast("string")).alias("fp"))
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -189,7 +190,7 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """One row per document: doc_id, fingerprint (hex) and component_id.
+    """One row per document: doc_id, fingerprint (hex), component_id and text_hash.
 
     ``component_id`` is the smallest id that can be reached over links; rows
     without an id take part but never name a group.
@@ -203,14 +204,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     smallest = staged(named.groupBy("root").agg(F.min("first_id").alias("component_id")), "smallest-ids")
     groups = staged(named.join(smallest, "root").select("fp", "component_id"), "fingerprint-groups")
     return prints.join(groups, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Keep the document with the smallest id of each group, with all columns; rows without an id stay."""
     groups = near_duplicate_groups(docs, id_col, text_col)
-    later = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col))
-    return without_ids(docs, later, id_col)
+    later = staged(groups.where("doc_id <> component_id").select("doc_id", "text_hash"), "near-duplicates")
+    return without_rows(docs, later, id_col, text_col)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

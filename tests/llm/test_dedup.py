@@ -144,3 +144,11 @@ def test_empty_tables(spark):
     for job in (exact_dedup.exact_groups, exact_dedup.drop_exact_copies, simhash.near_duplicate_groups,
                 simhash.drop_near_duplicates, line_dedup.drop_repeated_lines, sharding.balanced_shards):
         assert job(none).count() == 0
+
+
+def test_rows_that_share_an_id_are_judged_by_their_text(spark):
+    # made-up rows: id 5 stands on a near copy and on a text of its own
+    near = " ".join(f"w{k}" for k in range(300))
+    rows = [(1, near), (5, near + " end"), (5, "quite another text of its own"), (6, None)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2], rows[3]]

@@ -49,6 +49,14 @@ def test_decontamination_against_every_window(spark):
     assert decontamination.contamination(docs.limit(0), benchmark).count() == 0
 
 
+def test_clean_text_under_the_id_of_a_contaminated_one_stays(spark):
+    passage = " ".join(f"w{i}" for i in range(20))
+    rows = [(1, passage), (1, "a clean text"), (None, passage), (None, "clean too"), (2, None)]
+    kept = decontamination.drop_contaminated(spark.createDataFrame(rows, "doc_id long, text string"),
+                                             spark.createDataFrame([(1, passage)], "item_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {rows[1], rows[3], rows[4]}
+
+
 def test_secret_scan_against_regular_expressions():
     # invented keys and passwords, put together at random
     rules = {"assign": (re.compile(r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -101,6 +109,18 @@ def test_packing_round_trip(spark):
     assert packing.pack(docs.limit(0), one_each).count() == 0
 
 
+def test_pieces_left_by_many_workers_meet_in_steps(spark, monkeypatch):
+    monkeypatch.setattr(packing, "WORKERS_PER_GROUP", 3)
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.expr("repeat('w ', cast(id % 90 as int))").alias("text"))
+    one_each = lambda: lambda text: np.arange(3, 3 + len(text.split()), dtype="<u4").tobytes()
+    rows = packing.pack(docs.repartition(20), one_each).toPandas()
+    assert rows.groupby("doc_id")["length"].sum().tolist() == [k % 90 + 1 for k in range(400)]
+    for _, sequence in rows.sort_values("offset").groupby("sequence_id"):
+        assert sequence["offset"].tolist() == [0, *sequence["length"].cumsum()[:-1]]
+        assert sequence["length"].sum() <= 4096
+    assert rows["sequence_id"].nunique() <= rows["length"].sum() // 4096 + 2
+
+
 def test_word_ids_equal_the_tokenizer():
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
