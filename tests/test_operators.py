@@ -5,10 +5,12 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from riskframe.operators import encode, groups, metrics
+from riskframe.operators import boosting, encode, groups, metrics, wide
 from riskframe.operators.moments import pair_moments, pearson_from_moments, top_components
 from riskframe.operators.ranks import global_row_number
+from riskframe.plans import columns, models
 from riskframe.plans.models import stopping_round
+from riskframe.plans.profile import exact_distinct_counts
 from riskframe.plans.scores import CASCADE_CHAINS, cascade_weights
 
 
@@ -172,3 +174,58 @@ def test_global_row_number_hot_value_within_groups(spark, monkeypatch):
         part = sorted((r for r in rows if r[1] == g), key=lambda r: (r[2], r[0]))
         expected.update({r[0]: i for i, r in enumerate(part)})
     assert got == expected
+
+
+def test_packed_columns_come_back_in_their_places(spark):
+    df = spark.createDataFrame([(1, 0.5, "x", None, 7), (2, None, None, 2.5, 8)], "k int, a double, s string, b double, n int")
+    packed, unpack = wide.pack(df, ["a", "s", "b"])
+    assert packed.columns[:2] == ["k", "n"] and len(packed.columns) == 4  # one array for each type
+    extra = spark.createDataFrame([(1, "one"), (2, "two")], "k int, name string")
+    out = unpack(packed.join(extra, "k").withColumn("n", F.col("n") + 1))
+    assert out.columns == ["k", "a", "s", "b", "n", "name"]
+    assert sorted(map(tuple, out.collect())) == [(1, 0.5, "x", None, 8, "one"), (2, None, None, 2.5, 9, "two")]
+
+
+def test_trees_on_assembled_rows_score_like_trees_on_columns(spark):
+    rows = [(i, i % 7 / 3.0, "ab"[i % 2], float(i % 7 > 3)) for i in range(200)]
+    df = spark.createDataFrame(rows, "k int, x double, s string, y double").coalesce(1)
+    params = boosting.TreeParams(trees=3, min_instances=1, row_fraction=1.0)
+    on_columns = boosting.fit(df, ["x", "s"], "y", 2.0, params)
+    plain = boosting.score(on_columns, df)
+    vectors = boosting.assembled(df, df, ["x", "s"], "y", ["k", "y"])
+    model = boosting.fit(vectors, [boosting.ASSEMBLED], "y", 2.0, params)
+    assert {r.k: r.score for r in boosting.score(model, vectors).collect()} == {r.k: r.score for r in plain.collect()}
+    assert boosting.feature_names(model, vectors) == boosting.feature_names(on_columns, df)
+
+
+def test_pruning_passes_read_files_not_cached_rows(spark, monkeypatch):
+    names = [c for f in columns.FAMILIES.values() for c in f]
+    df = spark.range(6).select(*[((F.col("id") * (i + 1)) % 5).cast("double").alias(c) for i, c in enumerate(names)])
+    seen = []
+
+    def counted(t):
+        seen.append((t.is_cached, len(t.inputFiles()) > 0))
+        return exact_distinct_counts(t)
+
+    monkeypatch.setattr(columns, "exact_distinct_counts", counted)
+    assert columns.pruning_table(df).count() == len(names)
+    assert seen == [(False, True)]
+
+
+def test_grid_and_folds_assemble_features_once(spark, monkeypatch):
+    rows = [(i, i % 3 // 2 if i < 240 else None, i % 3 + i % 5 / 4.0, "ab"[i % 2]) for i in range(300)]
+    t = spark.createDataFrame(rows, "TransactionID long, isFraud int, x double, s string")
+    monkeypatch.setattr(models.feats, "tables_version", lambda *_: ("made-up rows",))
+    monkeypatch.setattr(models.feats, "onehot_feature_table", lambda *_: t)
+    monkeypatch.setattr(models.feats, "engineered_feature_table", lambda *_: t.drop("s"))
+    made, assembled = [], boosting.assembled
+    monkeypatch.setattr(boosting, "assembled", lambda *a: made.append(a) or assembled(*a))
+    grid = models.grid_search_cv(spark, "", depths=(1, 2), weights=[1.0, 2.0], rounds=(1, 2)).collect()
+    assert len(made) == 3  # one for each fold, not for each fit
+    assert [(r.depth, r.pos_weight, r.rounds) for r in grid] == [(d, w, n) for d in (1, 2) for w in (1.0, 2.0) for n in (1, 2)]
+    assert all(r.mean_auc > 0.9 for r in grid)
+    table, fitted = models.fold_models(spark, "", k=2, params=boosting.TreeParams(trees=2))
+    assert len(made) == 4
+    assert models.out_of_fold_frame(table, fitted).count() == 240
+    assert models.fold_bagging_frame(table, fitted).count() == 60
+    assert {r.feature for r in models.importance_rows(spark, table, fitted).collect()} == {"x"}
