@@ -41,8 +41,8 @@ END = "\n"
 #: What stands before the first word.
 START = 0
 BLOCK_TOKENS = 1_500_000
-#: Tokens for each slice of the pair table; a slice is merged by one task.
-SLICE_TOKENS = 6_000_000
+#: Tokens for each slice of the pair table; a slice is merged by one task, which holds some 15 numbers for each pair.
+SLICE_TOKENS = 2_000_000
 #: A word with a larger share of the tokens is spread over all slices; there are fewer than 1000.
 SPREAD_SHARE = 0.001
 TURING_COUNTS = 5

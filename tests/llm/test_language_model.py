@@ -105,3 +105,8 @@ def test_nothing_to_learn_from(spark):
 def test_model_beats_single_words_on_unseen_documents(spark, data_dir):
     rows = lm.document_scores(spark, f"{data_dir}/sf0.001").where("held_out").collect()
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
+
+
+def test_a_slice_of_pairs_is_merged_in_little_memory():
+    # some fifteen arrays of 64-bit numbers, with a pair for each token at most
+    assert language_model.SLICE_TOKENS * 15 * 8 <= 256 << 20
