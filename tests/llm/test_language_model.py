@@ -109,4 +109,4 @@ def test_model_beats_single_words_on_unseen_documents(spark, data_dir):
 
 def test_a_slice_of_pairs_is_merged_in_little_memory():
     # some fifteen arrays of 64-bit numbers, with a pair for each token at most
-    assert language_model.SLICE_TOKENS * 15 * 8 <= 256 << 20
+    assert lm.SLICE_TOKENS * 15 * 8 <= 256 << 20
