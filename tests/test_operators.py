@@ -1,11 +1,14 @@
 """Operators on small rows built here: group features, encoders, ranks, metrics and blends."""
 
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from riskframe.operators import boosting, encode, groups, metrics, wide
+from riskframe.operators import boosting, encode, groups, joins, metrics, moments, wide
 from riskframe.operators.moments import pair_moments, pearson_from_moments, top_components
 from riskframe.operators.ranks import global_row_number
 from riskframe.plans import columns, models
@@ -229,3 +232,33 @@ def test_grid_and_folds_assemble_features_once(spark, monkeypatch):
     assert models.out_of_fold_frame(table, fitted).count() == 240
     assert models.fold_bagging_frame(table, fitted).count() == 60
     assert {r.feature for r in models.importance_rows(spark, table, fitted).collect()} == {"x"}
+
+
+def test_pair_moments_hold_few_rows_at_a_time():
+    rng = np.random.default_rng(0)
+    columns = [pa.array(rng.normal(size=20_000)) for _ in range(50)]
+    batch = pa.RecordBatch.from_arrays(columns, names=[f"c{i}" for i in range(50)])
+    fold = moments._fold_factory([list(range(50))], [0.0] * 50, False)
+    tracemalloc.start()
+    [out] = list(fold([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 << 20  # the batch itself has 8 million bytes
+    row = next(r for r in out.to_pylist() if (r["i"], r["j"]) == (3, 7))
+    assert row["n"] == 20_000 and row["sab"] == pytest.approx(np.dot(columns[3], columns[7]))
+
+
+def test_wide_join_gives_large_tables_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    df, other = spark.range(1000).withColumnRenamed("id", "k"), spark.range(0, 1000, 2).selectExpr("id AS k", "id * 3 AS v")
+    out = joins.wide_join(df, other, "k")
+    assert out.rdd.getNumPartitions() == 100
+    assert {(r.k, r.v) for r in out.collect()} == {(k, None if k % 2 else 3 * k) for k in range(1000)}
+
+
+def test_encoding_joins_carry_other_columns_packed(spark):
+    df = spark.range(4).selectExpr("id", "IF(id < 3, 'a', NULL) AS t", *[f"id + {i} AS c{i}" for i in range(60)])
+    for out in (groups.label_encode(df, ["t"]), groups.frequency_encode(df, ["t"])):
+        assert out.columns[:62] == df.columns
+        assert [r.c59 for r in out.orderBy("id").collect()] == [59, 60, 61, 62]
+        assert "__packed0" in out._jdf.queryExecution().analyzed().toString()
