@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators import boosting
+from riskframe.operators.boosting import TreeParams
 from riskframe.plans import features as feats
 from riskframe.plans import models
 from riskframe.sources.tables import KEY, LABEL
@@ -144,3 +145,25 @@ def test_fold_auc_table_matches_pairwise_counts(spark, data_dir):
     assert pooled.n == len(oof) == sum(table[f].n for f in (1, 2, 3))
     assert math.isclose(pooled.auc, _pairwise_auc([r.score for r in oof], [r[LABEL] for r in oof]), rel_tol=1e-9)
     assert pooled.rounds is None
+
+
+def test_training_that_never_stalls_is_refitted_few_times(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(models.feats, "onehot_feature_table", lambda *_: spark.createDataFrame([("valid",)], "split string"))
+    monkeypatch.setattr(models, "_fit_split", lambda spark, folder, t, params, *_: fitted.append(params.trees) or params.trees)
+    monkeypatch.setattr(models, "auc_by_round", lambda trees, _: [k / 1000 for k in range(1, trees + 1)])
+    row = models.early_stopping(spark, "").first()
+    assert (row.rounds_trained, row.best_iteration, row.stopped) == (1000, 1000, False)
+    assert sum(fitted) <= 2500
+
+
+def test_scores_by_round_need_no_step_per_tree(spark):
+    rows = [(float(i % 17), "abc"[i % 3], int(i % 17 > 9 or i % 3 == 0)) for i in range(400)]
+    df = spark.createDataFrame(rows, "a double, b string, y int")
+    steps = []
+    for trees in (4, 12):
+        model = boosting.fit(df, ["a", "b"], "y", None, TreeParams(trees=trees, depth=2, min_instances=1))
+        out = boosting.staged_probabilities(model, boosting.score(model, df))
+        assert all(len(r.staged) == trees and r.staged[-1] == pytest.approx(r.score) for r in out.collect())
+        steps.append(out._jdf.queryExecution().analyzed().toString().count("Project"))
+    assert steps[0] == steps[1]
