@@ -91,6 +91,16 @@ def test_stream_resumes_without_loss_or_repeats(spark, sf01, tmp_path):
     assert 0 < first < both.count() == both.select(KEY).distinct().count() == ids.count()
 
 
+def test_small_files_are_scored_in_one_batch(spark, sf01, tmp_path):
+    from riskframe.streaming.incremental import score_arrivals
+    rows = spark.read.parquet(f"{sf01}/txn_test.parquet")
+    source, sink, checkpoint = (f"file://{tmp_path}/{name}" for name in ("arriving", "scores", "checkpoint"))
+    rows.repartition(6).write.parquet(source)
+    scores = score_arrivals(spark, source, models.saved_transaction_model(spark, sf01), sink, checkpoint)
+    assert scores.count() == rows.select(KEY).distinct().count()
+    assert [f.name for f in (tmp_path / "checkpoint" / "commits").iterdir() if f.name.isdigit()] == ["0"]
+
+
 def test_search_draws_from_its_space_and_repeats(spark, data_dir):
     runs = [models.hyperparameter_search(spark, f"{data_dir}/sf0.001", n_trials=2, seed=3, tree_range=(2, 4)).collect()
             for _ in range(2)]
