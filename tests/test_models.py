@@ -1,6 +1,7 @@
 """Model invariants at scale 0.01: held-out AUC floors, staged scores, folds, persistence, streaming."""
 
 import math
+import threading
 
 import numpy as np
 import pytest
@@ -62,6 +63,25 @@ def test_transaction_model_holdout_auc(spark, sf01):
     assert auc >= 0.7
 
 
+def test_candidates_are_fitted_side_by_side(spark, monkeypatch):
+    both = threading.Barrier(2, timeout=20)
+    table = spark.createDataFrame([("train", 1)], f"split string, {LABEL} int")
+    monkeypatch.setattr(models.feats, "transaction_feature_table", lambda *_: table)
+    fitted = []
+
+    def fit(df, cols, label, weight, params):
+        fitted.append(params)
+        if len(fitted) <= 2:
+            both.wait()  # until the other candidate is being fitted too
+        return params
+
+    monkeypatch.setattr(models.boosting, "fit", fit)
+    monkeypatch.setattr(models.boosting, "score", lambda params, df: params)
+    monkeypatch.setattr(models, "auc_of", lambda params: params.depth / 10)
+    model, auc, _ = models.fit_transaction_model(spark, "")
+    assert (model.depth, auc) == (2, 0.2)
+
+
 def test_persisted_model_scores_identically(spark, sf01):
     out = models.model_persist(spark, sf01).collect()
     assert out and all(r.score_fitted == r.score_reloaded for r in out)
