@@ -234,6 +234,18 @@ def test_grid_and_folds_assemble_features_once(spark, monkeypatch):
     assert {r.feature for r in models.importance_rows(spark, table, fitted).collect()} == {"x"}
 
 
+def test_fold_fits_share_rows_held_in_memory(spark, monkeypatch):
+    rows = [(i, i % 3 // 2 if i < 240 else None, i % 3 + i % 5 / 4.0) for i in range(300)]
+    t = spark.createDataFrame(rows, "TransactionID long, isFraud int, x double")
+    monkeypatch.setattr(models.feats, "tables_version", lambda *_: ("other made-up rows",))
+    monkeypatch.setattr(models.feats, "engineered_feature_table", lambda *_: t)
+    held, fit = [], models.fit_fold
+    monkeypatch.setattr(models, "fit_fold", lambda df, *a: held.append((df.is_cached, df.count(), df)) or fit(df, *a))
+    models.fold_models(spark, "", k=2, params=boosting.TreeParams(trees=2))
+    assert [(cached, n) for cached, n, _ in held] == [(True, 240)] * 2
+    assert not held[0][2].is_cached  # let go after the last fit
+
+
 def test_pair_moments_hold_few_rows_at_a_time():
     rng = np.random.default_rng(0)
     columns = [pa.array(rng.normal(size=20_000)) for _ in range(50)]
